@@ -3,6 +3,8 @@
 from wardline.functions.scalars import (
     clip,
     decimal_lit,
+    decimal_of_text,
+    int_of_decimal,
     field_trim,
     is_blank,
     is_decimal_text,
@@ -19,6 +21,8 @@ from wardline.functions.scalars import (
 __all__ = [
     "clip",
     "decimal_lit",
+    "decimal_of_text",
+    "int_of_decimal",
     "field_trim",
     "is_blank",
     "is_decimal_text",

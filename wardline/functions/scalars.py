@@ -85,18 +85,28 @@ def parse_double_text(col: Column | str) -> Column:
     return F.when(is_decimal_text(c), c.try_cast("double"))
 
 
-def parse_int_text(col: Column | str) -> Column:
-    """Read text as a decimal number and keep it only if it is a whole number in int range."""
+def decimal_of_text(col: Column | str) -> Column:
+    """Read text as a decimal number (null for anything else)."""
     c = _c(col)
-    d = F.when(is_decimal_text(c), c.try_cast(DecimalType(38, 10)))
+    return F.when(is_decimal_text(c), c.try_cast(DecimalType(38, 10)))
+
+
+def int_of_decimal(col: Column | str) -> Column:
+    """Keep a decimal only if it is a whole number in int range."""
+    d = _c(col)
     whole = (d == F.floor(d)) & d.between(-2147483648, 2147483647)
     return F.when(whole, d.cast("int"))
 
 
+def parse_int_text(col: Column | str) -> Column:
+    """Read text as a decimal number and keep it only if it is a whole number in int range."""
+    return int_of_decimal(decimal_of_text(col))
+
+
 def parse_date_text(col: Column | str) -> Column:
     """A ``yyyy-MM-dd`` calendar date, else null (also for impossible days)."""
     c = _c(col)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def leading_int_is_one(col: Column | str) -> Column:

@@ -55,9 +55,12 @@ def exact_score(card: Scorecard) -> Column:
     return total.cast(_SCORE_TYPE)
 
 
-def clipped_score(card: Scorecard) -> Column:
+def clipped_score(card: Scorecard, raw: Column | None = None) -> Column:
+    """Clip (and round) the exact score; pass ``raw`` as a column reference to avoid
+    repeating the whole score expression inside the clip."""
     lo, hi = card.clip
-    s = clip(exact_score(card), decimal_lit(lo).cast(_SCORE_TYPE), decimal_lit(hi).cast(_SCORE_TYPE))
+    base = exact_score(card) if raw is None else raw
+    s = clip(base, decimal_lit(lo).cast(_SCORE_TYPE), decimal_lit(hi).cast(_SCORE_TYPE))
     if card.round_places is not None:
         s = round_half_even(s, card.round_places)
     return s.cast(_SCORE_TYPE)
@@ -117,8 +120,9 @@ def apply_scorecard(
     priority_col: str | None = "alert_priority",
 ) -> DataFrame:
     """Add the probability (double), the tier and optionally the priority of a scorecard."""
-    exact = clipped_score(card)
-    out = df.withColumn("_exact_score", exact).withColumn(tier_col, risk_tier_exact(F.col("_exact_score")))
+    staged = df.withColumn("_raw_score", exact_score(card))
+    out = staged.withColumn("_exact_score", clipped_score(card, F.col("_raw_score"))).drop("_raw_score")
+    out = out.withColumn(tier_col, risk_tier_exact(F.col("_exact_score")))
     out = out.withColumn(probability_col, F.col("_exact_score").cast("double"))
     if priority_col:
         prior = F.col("prev_admissions_12m")
