@@ -22,15 +22,18 @@ def version_ledger(df: DataFrame, key: str = "record_id", version_col: str = "re
     return df.select(key, version_col).distinct()
 
 
-def latest_rows(df: DataFrame, key: str = "record_id", version_col: str = "received_at") -> DataFrame:
+def latest_rows(
+    df: DataFrame, key: str | list[str] = "record_id", version_col: str = "received_at"
+) -> DataFrame:
     """Per key, the row with the greatest ``version_col`` (all columns, original order).
 
     Ties between rows equal in key and version are copies; taking the maximum of the
     whole struct keeps the choice deterministic even if they were not.
     """
-    others = [c for c in df.columns if c not in (key, version_col)]
-    latest = df.groupBy(key).agg(F.max(F.struct(version_col, *others)).alias("_latest"))
-    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in [version_col, *others]]).select(
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in (*keys, version_col)]
+    latest = df.groupBy(*keys).agg(F.max(F.struct(version_col, *others)).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [version_col, *others]]).select(
         *df.columns
     )
 
