@@ -85,9 +85,11 @@ def grouped_row_number(
     return joined.withColumn(name, (F.col("_off") + F.col("_rn")).cast("int")).drop("_blk", "_rn", "_off")
 
 
-def seeded_hash(seed: int, key: str) -> Column:
-    """Non-negative 63-bit hash of ``key`` under ``seed``; stable across runs and layouts."""
-    return F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(_HASH_MASK))
+def seeded_hash(seed: int, key: str, salt: str | None = None) -> Column:
+    """Non-negative 63-bit hash of ``key`` under ``seed`` (and an optional salt that keeps
+    different selections independent); stable across runs and layouts."""
+    parts = [F.lit(seed)] + ([F.lit(salt)] if salt else []) + [F.col(key)]
+    return F.xxhash64(*parts).bitwiseAND(F.lit(_HASH_MASK))
 
 
 def seeded_quota_keys(
