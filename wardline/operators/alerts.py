@@ -126,8 +126,11 @@ def rule_based_writer_factory(
     """An offline note writer that needs no model endpoint.
 
     It reads the patient fields back out of each prompt and writes the fixed rule-based
-    coordinator note, so a run without a configured chat model still produces notes.
+    coordinator note, so a run without a configured chat model still produces notes. The
+    returned factory closes over plain values only, so executors need nothing but pandas.
     """
+    rules = [(f.column, f.label, f.threshold, tuple(f.values)) for f in factors.factors]
+    fillers = list(factors.fillers)
 
     def factory() -> NoteWriter:
         def write(prompts: list[str], temperature: float) -> list[str]:
@@ -139,20 +142,16 @@ def rule_based_writer_factory(
                     if sep:
                         values[name] = value
                 fired = []
-                for f in factors.factors:
-                    raw = values.get(f.column)
+                for column, label, threshold, allowed in rules:
+                    raw = values.get(column)
                     if raw is None or raw == "None":
                         continue
-                    if f.values:
-                        if raw in f.values:
-                            fired.append(f.label)
-                    else:
-                        try:
-                            if int(raw) >= int(f.threshold):
-                                fired.append(f.label)
-                        except ValueError:
-                            pass
-                chosen = (fired + list(factors.fillers))[:2]
+                    if allowed:
+                        if raw in allowed:
+                            fired.append(label)
+                    elif raw.lstrip("-").isdigit() and int(raw) >= int(threshold):
+                        fired.append(label)
+                chosen = (fired + fillers)[:2]
                 out.append(template % (values.get("patient_id", "None"), chosen[0], chosen[1]))
             return out
 
