@@ -104,3 +104,22 @@ def test_csv_round_trip_keeps_commas_quotes_and_nulls(spark):
     back = read_csv(spark, path, DISCHARGE_SCHEMA).collect()[0]
     assert back.patient_id == 'P1, "quoted"' and back.department is None and back.total_bill_usd is None
     assert back.received_at == df.collect()[0].received_at
+
+
+def test_approximate_profile_is_close_and_exact_when_small(spark, odd_dir):
+    from wardline.operators.profiling import approximate_profile, column_profile
+    from wardline.sources.tables import read_discharges
+
+    df = read_discharges(spark, odd_dir)
+    exact = {r.column_name: r for r in column_profile(df).collect()}
+    for r in approximate_profile(df).collect():
+        want = exact[r.column_name].distinct_values
+        assert r.missing == exact[r.column_name].missing
+        if want <= 100:
+            assert r.distinct_estimate == want
+        else:
+            assert abs(r.distinct_estimate - want) <= 0.05 * want
+    medians = {r.column_name: r.median_estimate for r in approximate_profile(df).collect()}
+    ages = sorted(x.age for x in df.select("age").dropna().collect())
+    rank = sum(1 for a in ages if a < medians["age"])
+    assert abs(rank - len(ages) // 2) <= 0.01 * len(ages) + sum(1 for a in ages if a == medians["age"])

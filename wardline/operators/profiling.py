@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from wardline.functions import round_half_even
 from wardline.operators.ranking import cumulative_before
@@ -289,11 +289,24 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     return df.groupBy(pattern.alias("missing_columns")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def approximate_profile(df: DataFrame, exact_below: int = 120) -> DataFrame:
-    """Exact null counts, HyperLogLog distinct estimates and approximate medians.
+def _sketch_input(field) -> Column:
+    """A value the HLL sketch accepts (int, bigint or string) that keeps values distinct."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (IntegerType, LongType, StringType)):
+        return c
+    if isinstance(field.dataType, DateType):
+        return F.unix_date(c)
+    if isinstance(field.dataType, TimestampType):
+        return F.unix_micros(c)
+    return c.cast("string")
 
-    Columns whose estimate is small are recounted exactly in a second, narrow pass, so a
-    small distinct count is reported exactly.
+
+def approximate_profile(df: DataFrame, exact_below: int = 120, lg_config_k: int = 14) -> DataFrame:
+    """Exact null counts, HyperLogLog distinct estimates and approximate medians, in one scan.
+
+    Distinct counts come from mergeable HLL sketches (2^14 buckets: about 0.8% relative
+    error). Columns whose estimate is small are recounted exactly in a second, narrow
+    pass, so a small distinct count is reported exactly.
     """
     fields = df.schema.fields
     aggs = []
@@ -301,7 +314,7 @@ def approximate_profile(df: DataFrame, exact_below: int = 120) -> DataFrame:
         c = F.col(f.name)
         aggs += [
             F.count_if(c.isNull()).alias(f"{f.name}__missing"),
-            F.approx_count_distinct(c, 0.01).alias(f"{f.name}__hll"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f), lg_config_k)).alias(f"{f.name}__hll"),
         ]
         if _is_numeric(f.dataType):
             aggs.append(F.percentile_approx(c.cast("double"), 0.5, 10000).alias(f"{f.name}__median"))
