@@ -143,7 +143,7 @@ def cumulative_before(
     group_cols: Sequence[str],
     order_col: str,
     measures: Sequence[str],
-    buckets: int = 256,
+    buckets: int = 64,
 ) -> DataFrame:
     """Add ``<m>_before``: the sum of each measure over rows with a smaller ``order_col``.
 
