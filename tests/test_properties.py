@@ -123,3 +123,23 @@ def test_approximate_profile_is_close_and_exact_when_small(spark, odd_dir):
     ages = sorted(x.age for x in df.select("age").dropna().collect())
     rank = sum(1 for a in ages if a < medians["age"])
     assert abs(rank - len(ages) // 2) <= 0.01 * len(ages) + sum(1 for a in ages if a == medians["age"])
+
+
+def test_upsert_of_receipt_batches_equals_full_merge_on_odd_rows(spark, odd_dir):
+    from wardline.sources.tables import read_discharges
+
+    feed = read_discharges(spark, odd_dir)
+    seconds = F.unix_seconds("received_at")
+    lo, hi = feed.select(F.percentile_approx(seconds, [0.33, 0.66], 1000)).first()[0]
+    batches = [
+        feed.filter(seconds <= lo),
+        feed.filter((seconds > lo) & (seconds <= hi)),
+        feed.filter(seconds > hi),
+    ]
+    cur, ledger = None, None
+    for b in (batches[2], batches[0], batches[1], batches[0]):
+        cur, ledger = merge_current(cur, ledger, b)
+    full = current_versions(feed)
+    cols = full.columns
+    rows = lambda df: sorted(tuple(r) for r in df.select(*cols).collect())
+    assert rows(cur) == rows(full)

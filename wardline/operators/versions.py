@@ -67,15 +67,22 @@ def merge_current(
     and merging a batch that was already merged changes nothing, because the ledger is a
     set. Merging batches in any order or split gives the table ``current_versions``
     would give over their union.
+
+    Only records the batch touches are re-aggregated: the current table is joined once
+    with the batch's keys, untouched rows pass through unchanged.
     """
     feed_cols = list(batch.columns)
-    new_ledger = version_ledger(batch, key, version_col)
-    if ledger is not None:
-        new_ledger = ledger.select(key, version_col).unionByName(new_ledger).distinct()
-    candidates = batch.select(*feed_cols)
-    if current is not None:
-        candidates = current.select(*feed_cols).unionByName(candidates)
-    merged = latest_rows(candidates, key, version_col).join(
-        version_stats(new_ledger, key, version_col), key, "inner"
+    batch_ledger = version_ledger(batch, key, version_col)
+    new_ledger = batch_ledger if ledger is None else ledger.select(key, version_col).unionByName(batch_ledger).distinct()
+    if current is None:
+        merged = latest_rows(batch, key, version_col).join(version_stats(batch_ledger, key, version_col), key, "inner")
+        return merged, new_ledger
+    touched_keys = batch_ledger.select(key).distinct().withColumn("_touched", F.lit(True))
+    flagged = current.join(touched_keys, key, "left")
+    untouched = flagged.filter(F.col("_touched").isNull()).drop("_touched")
+    touched_rows = flagged.filter(F.col("_touched")).select(*feed_cols).unionByName(batch.select(*feed_cols))
+    touched_ledger = new_ledger.join(touched_keys.select(key), key, "left_semi")
+    refreshed = latest_rows(touched_rows, key, version_col).join(
+        version_stats(touched_ledger, key, version_col), key, "inner"
     )
-    return merged, new_ledger
+    return untouched.select(*refreshed.columns).unionByName(refreshed), new_ledger
