@@ -6,6 +6,7 @@ from wardline.functions.scalars import (
     decimal_of_text,
     int_of_decimal,
     field_trim,
+    first_sentence,
     is_blank,
     is_decimal_text,
     leading_int_is_one,
@@ -24,6 +25,7 @@ __all__ = [
     "decimal_of_text",
     "int_of_decimal",
     "field_trim",
+    "first_sentence",
     "is_blank",
     "is_decimal_text",
     "leading_int_is_one",

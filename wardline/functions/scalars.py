@@ -118,3 +118,9 @@ def utc_date(col: Column | str) -> Column:
     """Calendar date of an instant in UTC, independent of the session time zone."""
     seconds = F.unix_seconds(_c(col))
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+def first_sentence(col: Column | str) -> Column:
+    """Text up to the first '. ' plus the full stop (the whole text if it has none)."""
+    c = _c(col)
+    return F.concat(F.substring_index(c, ". ", 1), F.lit("."))
