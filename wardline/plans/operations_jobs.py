@@ -6,6 +6,8 @@
   after that day's morning run, and how late.
 * ``facility_alert_load``: flagship alerts per facility and ISO week, per 100 beds, for
   staffing the coordinator team.
+* ``sender_quality_trend``: per facility and receipt week, how many stored rows fail each
+  validation rule, to rank senders for follow-up.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import is_blank, utc_date
+from wardline.operators.quality import validation_report
 from wardline.operators.versions import version_ledger, version_stats
 from wardline.plans.common import clean_current_rows, current_rows, default_alerts
-from wardline.presets import MORNING_RUN_SECONDS_UTC, SENTINEL_BILL
+from wardline.presets import DISCHARGE_RULES, MORNING_RUN_SECONDS_UTC, SENTINEL_BILL
 from wardline.sources.tables import DISCHARGE_COLUMNS, read_discharges, read_facilities
 
 _COMPARED = [c for c in DISCHARGE_COLUMNS if c not in ("record_id", "received_at", "source_file")]
@@ -88,3 +91,23 @@ def facility_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "beds",
         F.try_divide(F.col("alerts") * F.lit(100.0), F.col("beds").cast("double")).alias("alerts_per_100_beds"),
     )
+
+
+def sender_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility, ISO receipt week (UTC, Monday start) and rule: rows, failures and share.
+
+    The five rules run as one grouped aggregation over all stored rows, repeats included.
+    """
+    feed = read_discharges(spark, data_dir).withColumn(
+        "week", F.date_trunc("week", utc_date("received_at")).cast("date")
+    )
+    report = validation_report(feed, DISCHARGE_RULES, ["facility_id", "week"])
+    rows = F.col("passed") + F.col("failed")
+    return report.select(
+        "facility_id",
+        "week",
+        "rule",
+        rows.alias("rows"),
+        "failed",
+        (F.col("failed") / rows).alias("failed_share"),
+    )

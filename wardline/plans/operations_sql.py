@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the operational reports."""
 
 from wardline.plans.discharge_sql import ALERTS_CTE, CURRENT_CTE
+from wardline.plans.quality_sql import _RULE_FAILS
 
 _COMPARED = (
     "facility_id",
@@ -63,3 +64,14 @@ FROM alerts a LEFT JOIN facilities fa USING (facility_id)
 WHERE a.discharge_date IS NOT NULL
 GROUP BY a.facility_id, CAST(date_trunc('week', a.discharge_date) AS DATE), fa.beds"""
 )
+
+SENDER_QUALITY_TREND_SQL = f"""
+WITH c AS (SELECT facility_id, CAST(date_trunc('week', CAST(received_at AS DATE)) AS DATE) AS week, {_RULE_FAILS}
+           FROM discharges GROUP BY 1, 2),
+r AS (
+    SELECT facility_id, week, 'patient_id present' AS rule, f0 AS f, n FROM c UNION ALL
+    SELECT facility_id, week, 'readmission_30d present', f1, n FROM c UNION ALL
+    SELECT facility_id, week, 'readmission_30d in [0,1]', f2, n FROM c UNION ALL
+    SELECT facility_id, week, 'total_bill_usd in [500, 200000]', f3, n FROM c UNION ALL
+    SELECT facility_id, week, 'department approved', f4, n FROM c)
+SELECT facility_id, week, rule, CAST(n AS BIGINT) AS rows, CAST(f AS BIGINT) AS failed, f / n AS failed_share FROM r"""
