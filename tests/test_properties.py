@@ -143,3 +143,23 @@ def test_upsert_of_receipt_batches_equals_full_merge_on_odd_rows(spark, odd_dir)
     cols = full.columns
     rows = lambda df: sorted(tuple(r) for r in df.select(*cols).collect())
     assert rows(cur) == rows(full)
+
+
+def test_previous_in_group_matches_window_lag_for_a_hot_group(spark):
+    import datetime as dt
+
+    from wardline.operators.ranking import previous_in_group
+
+    rng = random.Random(11)
+    base = dt.date(2025, 1, 1)
+    rows = [("hot", i, base + dt.timedelta(days=rng.randint(0, 3)), f"H{i % 3}") for i in range(400)]
+    rows += [(f"p{i}", 1000 + i, base + dt.timedelta(days=i % 5), "H9") for i in range(30)]
+    df = spark.createDataFrame(rows, "g string, k long, d date, f string").repartition(6)
+    got = previous_in_group(df, ["g"], "d", "k", ["f"], block_bits=3)
+    got = {r.k: (r.position, r.previous.k if r.previous else None, r.previous.f if r.previous else None)
+           for r in got.collect()}
+    w = Window.partitionBy("g").orderBy("d", "k")
+    want = df.select(
+        "k", F.row_number().over(w).alias("p"), F.lag("k").over(w).alias("pk"), F.lag("f").over(w).alias("pf")
+    )
+    assert got == {r.k: (r.p, r.pk, r.pf) for r in want.collect()}

@@ -175,3 +175,49 @@ def cumulative_before(
     return joined.select(
         *df.columns, *[(F.col(f"_o_{m}") + F.col(f"_w_{m}")).alias(f"{m}_before") for m in measures]
     )
+
+
+def previous_in_group(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    day_col: str,
+    tie_col: str,
+    carry: Sequence[str],
+    block_bits: int = 16,
+) -> DataFrame:
+    """Previous row per group in (day, tie) order, and the row's 1-based position.
+
+    Adds ``previous`` (a struct of ``day_col``, ``tie_col`` and ``carry`` of the previous
+    row, null for the first) and ``position``. Rows are cut into blocks of one day and
+    2^block_bits consecutive tie values; ``lag`` runs inside a block, and the first row of a
+    block takes the last row of the group's previous block. No window holds more than one
+    block, so a group holding a third of the table is spread over many tasks.
+    """
+    groups = list(group_cols)
+    fields = [day_col, tie_col, *carry]
+    staged = df.withColumns(
+        {"_bday": F.unix_date(F.col(day_col)), "_btie": F.shiftright(F.col(tie_col), block_bits)}
+    )
+    block = [*groups, "_bday", "_btie"]
+    inner = Window.partitionBy(*block).orderBy(day_col, tie_col)
+    within = staged.withColumn("_prev_in_block", F.lag(F.struct(*fields)).over(inner)).withColumn(
+        "_rn", F.row_number().over(inner)
+    )
+    ends = staged.groupBy(*block).agg(
+        F.max(F.struct(*fields)).alias("_last"), F.count(F.lit(1)).alias("_rows")
+    )
+    across = Window.partitionBy(*groups).orderBy("_bday", "_btie")
+    carried = ends.select(
+        *block,
+        F.lag("_last").over(across).alias("_prev_block_last"),
+        F.coalesce(
+            F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    joined = within.join(carried, block)
+    return joined.withColumns(
+        {
+            "previous": F.coalesce(F.col("_prev_in_block"), F.col("_prev_block_last")),
+            "position": (F.col("_offset") + F.col("_rn")).cast("int"),
+        }
+    ).drop("_bday", "_btie", "_prev_in_block", "_rn", "_prev_block_last", "_offset")

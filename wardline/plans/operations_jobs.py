@@ -6,6 +6,8 @@
   after that day's morning run, and how late.
 * ``facility_alert_load``: flagship alerts per facility and ISO week, per 100 beds, for
   staffing the coordinator team.
+* ``patient_readmission_history``: each patient's discharges in order, with the gap from
+  the previous discharge, to see returns within 30 days across facilities.
 * ``sender_quality_trend``: per facility and receipt week, how many stored rows fail each
   validation rule, to rank senders for follow-up.
 """
@@ -15,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions import is_blank, utc_date
+from wardline.functions import is_blank, strip_ws, utc_date
+from wardline.operators.ranking import previous_in_group
 from wardline.operators.quality import validation_report
 from wardline.operators.versions import version_ledger, version_stats
-from wardline.plans.common import clean_current_rows, current_rows, default_alerts
+from wardline.plans.common import clean_current_rows, current_rows, default_alerts, latest_current_rows
 from wardline.presets import DISCHARGE_RULES, MORNING_RUN_SECONDS_UTC, SENTINEL_BILL
 from wardline.sources.tables import DISCHARGE_COLUMNS, read_discharges, read_facilities
 
@@ -111,3 +114,35 @@ def sender_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "failed",
         (F.col("failed") / rows).alias("failed_share"),
     )
+
+
+def patient_readmission_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's current discharges in (discharge_date, record_id) order.
+
+    Patients are keyed by the trimmed, upper-cased id; rows without an id or a discharge
+    date are left out. gap_days is this admission minus the previous discharge, and
+    returned_within_30d is true when that gap is 0 to 30 days.
+    """
+    cur = latest_current_rows(spark, data_dir).filter(~is_blank("patient_id") & F.col("discharge_date").isNotNull())
+    keyed = cur.select(
+        F.upper(strip_ws("patient_id")).alias("patient_key"),
+        "record_id",
+        "facility_id",
+        "admit_date",
+        "discharge_date",
+    )
+    ordered = previous_in_group(keyed, ["patient_key"], "discharge_date", "record_id", ["facility_id"])
+    gap = F.datediff(F.col("admit_date"), F.col("previous.discharge_date"))
+    return ordered.select(
+        "patient_key",
+        "record_id",
+        "facility_id",
+        "admit_date",
+        "discharge_date",
+        F.col("position").alias("visit_number"),
+        F.col("previous.record_id").alias("previous_record_id"),
+        F.col("previous.facility_id").alias("previous_facility_id"),
+        F.col("previous.discharge_date").alias("previous_discharge_date"),
+        gap.cast("int").alias("gap_days"),
+        F.coalesce(gap.between(0, 30), F.lit(False)).alias("returned_within_30d"),
+    )

@@ -75,3 +75,22 @@ r AS (
     SELECT facility_id, week, 'total_bill_usd in [500, 200000]', f3, n FROM c UNION ALL
     SELECT facility_id, week, 'department approved', f4, n FROM c)
 SELECT facility_id, week, rule, CAST(n AS BIGINT) AS rows, CAST(f AS BIGINT) AS failed, f / n AS failed_share FROM r"""
+
+PATIENT_READMISSION_HISTORY_SQL = (
+    "WITH"
+    + CURRENT_CTE
+    + """,
+k AS (SELECT upper(regexp_replace(patient_id, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')) AS patient_key, record_id,
+        facility_id, admit_date, discharge_date
+      FROM cur WHERE patient_id IS NOT NULL AND NOT regexp_matches(patient_id, '^[\\s\u00a0]*$')
+        AND discharge_date IS NOT NULL),
+o AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS visit_number,
+        lag(record_id) OVER w AS previous_record_id, lag(facility_id) OVER w AS previous_facility_id,
+        lag(discharge_date) OVER w AS previous_discharge_date
+      FROM k WINDOW w AS (PARTITION BY patient_key ORDER BY discharge_date, record_id))
+SELECT patient_key, record_id, facility_id, admit_date, discharge_date, visit_number, previous_record_id,
+    previous_facility_id, previous_discharge_date,
+    CAST(admit_date - previous_discharge_date AS INTEGER) AS gap_days,
+    coalesce(admit_date - previous_discharge_date BETWEEN 0 AND 30, false) AS returned_within_30d
+FROM o"""
+)
