@@ -163,3 +163,28 @@ def test_previous_in_group_matches_window_lag_for_a_hot_group(spark):
         "k", F.row_number().over(w).alias("p"), F.lag("k").over(w).alias("pk"), F.lag("f").over(w).alias("pf")
     )
     assert got == {r.k: (r.p, r.pk, r.pf) for r in want.collect()}
+
+
+def test_approx_bill_quantiles_rank_within_one_percent(spark, odd_dir):
+    import math
+    from collections import defaultdict
+
+    from wardline.plans.profile_jobs import approx_bill_quantiles
+    from wardline.sources.tables import read_discharges
+
+    bills = defaultdict(list)
+    for r in read_discharges(spark, odd_dir).select("facility_id", "total_bill_usd").collect():
+        if r.total_bill_usd is not None and r.total_bill_usd != -9999:
+            bills[r.facility_id].append(r.total_bill_usd)
+    got = {r.facility_id: r for r in approx_bill_quantiles(spark, odd_dir).collect()}
+    assert set(got) == set(bills)
+    for facility, values in bills.items():
+        values.sort()
+        n = len(values)
+        assert got[facility].bills == n
+        for q, v in ((0.5, got[facility].p50), (0.9, got[facility].p90), (0.99, got[facility].p99)):
+            target = math.ceil(q * n)
+            lo = sum(1 for x in values if x < v) + 1
+            hi = sum(1 for x in values if x <= v)
+            assert v in values
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
