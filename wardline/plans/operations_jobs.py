@@ -8,6 +8,8 @@
   staffing the coordinator team.
 * ``patient_readmission_history``: each patient's discharges in order, with the gap from
   the previous discharge, to see returns within 30 days across facilities.
+* ``label_vs_observed_return``: per facility, how often the stored 30-day readmission label
+  agrees with a return actually seen in the patient history.
 * ``sender_quality_trend``: per facility and receipt week, how many stored rows fail each
   validation rule, to rank senders for follow-up.
 """
@@ -146,3 +148,36 @@ def patient_readmission_history(spark: SparkSession, data_dir: str) -> DataFrame
         gap.cast("int").alias("gap_days"),
         F.coalesce(gap.between(0, 30), F.lit(False)).alias("returned_within_30d"),
     )
+
+
+def label_vs_observed_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility: labelled records, label positives, observed returns within 30 days, agreement.
+
+    A record has an observed return when the same patient's next discharge in the history
+    was admitted 0 to 30 days after it. Records need a patient id, a discharge date and a
+    label of 0 or 1.
+    """
+    history = patient_readmission_history(spark, data_dir)
+    returned = (
+        history.filter(F.col("returned_within_30d"))
+        .select(F.col("previous_record_id").alias("record_id"))
+        .distinct()
+        .withColumn("observed", F.lit(True))
+    )
+    labels = latest_current_rows(spark, data_dir).select("record_id", F.col("readmission_30d").alias("label"))
+    rows = (
+        history.select("record_id", "facility_id")
+        .join(labels, "record_id")
+        .filter(F.col("label").isin(0, 1))
+        .join(returned, "record_id", "left")
+        .withColumn("observed", F.coalesce(F.col("observed"), F.lit(False)))
+    )
+    label_pos = F.col("label") == 1
+    grouped = rows.groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("labelled_rows"),
+        F.count_if(label_pos).alias("label_positive"),
+        F.count_if(F.col("observed")).alias("observed_return"),
+        F.count_if(label_pos & F.col("observed")).alias("both"),
+        F.count_if(label_pos == F.col("observed")).alias("agree"),
+    )
+    return grouped.withColumn("agreement", F.col("agree") / F.col("labelled_rows"))

@@ -94,3 +94,19 @@ SELECT patient_key, record_id, facility_id, admit_date, discharge_date, visit_nu
     coalesce(admit_date - previous_discharge_date BETWEEN 0 AND 30, false) AS returned_within_30d
 FROM o"""
 )
+
+LABEL_VS_OBSERVED_RETURN_SQL = f"""
+WITH h AS ({PATIENT_READMISSION_HISTORY_SQL}),
+ret AS (SELECT DISTINCT previous_record_id AS record_id FROM h WHERE returned_within_30d),
+cur2 AS (SELECT * FROM discharges
+         QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC) = 1),
+x AS (SELECT h.facility_id, c.readmission_30d AS label, ret.record_id IS NOT NULL AS observed
+      FROM h JOIN cur2 c USING (record_id) LEFT JOIN ret USING (record_id)
+      WHERE c.readmission_30d IN (0, 1))
+SELECT facility_id, CAST(count(*) AS BIGINT) AS labelled_rows,
+    CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS label_positive,
+    CAST(count(*) FILTER (WHERE observed) AS BIGINT) AS observed_return,
+    CAST(count(*) FILTER (WHERE label = 1 AND observed) AS BIGINT) AS both,
+    CAST(count(*) FILTER (WHERE (label = 1) = observed) AS BIGINT) AS agree,
+    count(*) FILTER (WHERE (label = 1) = observed) / count(*) AS agreement
+FROM x GROUP BY facility_id"""
