@@ -93,3 +93,24 @@ def scorecard_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier_report(scored, "readmission_30d", "readmission_probability").select(
         "rows", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1", "roc_auc"
     )
+
+
+def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and discharge month: mean stored probability against the label rate.
+
+    Uses the latest score per record and version, paired with the current record's label
+    (0 or 1) and discharge month; null and NaN probabilities are left out. A growing gap
+    between the two rates shows a model drifting out of calibration.
+    """
+    current = latest_current_rows(spark, data_dir).select(
+        "record_id", F.col("readmission_30d").alias("label"), "discharge_date"
+    )
+    pairs = latest_score_per_version(spark, data_dir).join(current, "record_id").filter(
+        F.col("label").isin(0, 1) & nan_to_null("probability").isNotNull() & F.col("discharge_date").isNotNull()
+    )
+    monthly = pairs.groupBy("model_version", F.date_trunc("month", "discharge_date").cast("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"),
+    )
+    return monthly.withColumn("calibration_gap", F.col("mean_probability") - F.col("observed_rate"))

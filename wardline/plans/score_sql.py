@@ -113,3 +113,19 @@ MODEL_VS_SCORECARD_TIERS_SQL = (
 SELECT s.risk_tier AS scorecard_tier, coalesce(m.risk_tier, 'Unscored') AS model_tier, CAST(count(*) AS BIGINT) AS rows
 FROM scored s LEFT JOIN mtiers m USING (record_id) GROUP BY ALL"""
 )
+
+MODEL_DRIFT_BY_MONTH_SQL = (
+    "WITH"
+    + CURRENT_CTE
+    + ","
+    + LATEST_PER_VERSION_CTE
+    + """,
+p AS (SELECT lv.model_version, CAST(date_trunc('month', cur.discharge_date) AS DATE) AS month, lv.probability,
+        cur.readmission_30d AS label
+      FROM lv JOIN cur USING (record_id)
+      WHERE cur.readmission_30d IN (0, 1) AND lv.probability IS NOT NULL AND NOT isnan(lv.probability)
+        AND cur.discharge_date IS NOT NULL)
+SELECT model_version, month, CAST(count(*) AS BIGINT) AS rows, avg(probability) AS mean_probability,
+    avg(label) AS observed_rate, avg(probability) - avg(label) AS calibration_gap
+FROM p GROUP BY model_version, month"""
+)
