@@ -10,6 +10,7 @@ from wardline.functions.scalars import (
     is_blank,
     is_decimal_text,
     leading_int_is_one,
+    morning_run_after,
     nan_to_null,
     parse_date_text,
     parse_double_text,
@@ -29,6 +30,7 @@ __all__ = [
     "is_blank",
     "is_decimal_text",
     "leading_int_is_one",
+    "morning_run_after",
     "nan_to_null",
     "parse_date_text",
     "parse_double_text",

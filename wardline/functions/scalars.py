@@ -124,3 +124,9 @@ def first_sentence(col: Column | str) -> Column:
     """Text up to the first '. ' plus the full stop (the whole text if it has none)."""
     c = _c(col)
     return F.concat(F.substring_index(c, ". ", 1), F.lit("."))
+
+
+def morning_run_after(day_col: Column | str, seconds_utc: int) -> Column:
+    """The instant ``seconds_utc`` after midnight UTC on the day after ``day_col``."""
+    day = F.unix_date(_c(day_col)).cast("bigint")
+    return F.timestamp_seconds((day + F.lit(1)) * F.lit(86400) + F.lit(seconds_utc))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.functions import strip_ws, utc_date
+from wardline.functions import morning_run_after, strip_ws, utc_date
 from wardline.operators.alerts import add_notes, add_prompts, generate_notes, rule_based_writer_factory
 from wardline.operators.cleaning import previous_day_rows, quarantine_rows
 from wardline.operators.ranking import global_positions
@@ -266,10 +266,7 @@ def daily_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_record_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk records (daily scorecard) first received after their day's morning run."""
     scored = apply_scorecard(current_rows(spark, data_dir), DAILY_SCORECARD, probability_col="probability")
-    run_at = F.timestamp_seconds(
-        (F.unix_date(F.col("discharge_date")).cast("bigint") + F.lit(1)) * F.lit(86400)
-        + F.lit(MORNING_RUN_SECONDS_UTC)
-    )
+    run_at = morning_run_after("discharge_date", MORNING_RUN_SECONDS_UTC)
     late = scored.filter(
         F.col("discharge_date").isNotNull()
         & (F.col("first_received_at") > run_at)

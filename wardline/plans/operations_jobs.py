@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions import is_blank, strip_ws, utc_date
+from wardline.functions import is_blank, morning_run_after, strip_ws, utc_date
 from wardline.operators.ranking import previous_in_group
 from wardline.operators.quality import validation_report
 from wardline.operators.versions import version_ledger, version_stats
@@ -64,10 +64,7 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility and discharge day: records, records first received after the morning run."""
     cur = current_rows(spark, data_dir).filter(F.col("discharge_date").isNotNull())
-    run_at = F.timestamp_seconds(
-        (F.unix_date(F.col("discharge_date")).cast("bigint") + F.lit(1)) * F.lit(86400)
-        + F.lit(MORNING_RUN_SECONDS_UTC)
-    )
+    run_at = morning_run_after("discharge_date", MORNING_RUN_SECONDS_UTC)
     late = F.col("first_received_at") > run_at
     days_late = F.datediff(utc_date("first_received_at"), F.col("discharge_date")) - F.lit(1)
     grouped = cur.groupBy("facility_id", "discharge_date").agg(

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the operational reports."""
 
 from wardline.plans.discharge_sql import ALERTS_CTE, CURRENT_CTE
-from wardline.plans.quality_sql import _RULE_FAILS
+from wardline.plans.quality_sql import RULE_FAILURE_COUNTS
 
 _COMPARED = (
     "facility_id",
@@ -66,7 +66,7 @@ GROUP BY a.facility_id, CAST(date_trunc('week', a.discharge_date) AS DATE), fa.b
 )
 
 SENDER_QUALITY_TREND_SQL = f"""
-WITH c AS (SELECT facility_id, CAST(date_trunc('week', CAST(received_at AS DATE)) AS DATE) AS week, {_RULE_FAILS}
+WITH c AS (SELECT facility_id, CAST(date_trunc('week', CAST(received_at AS DATE)) AS DATE) AS week, {RULE_FAILURE_COUNTS}
            FROM discharges GROUP BY 1, 2),
 r AS (
     SELECT facility_id, week, 'patient_id present' AS rule, f0 AS f, n FROM c UNION ALL

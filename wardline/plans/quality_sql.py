@@ -2,7 +2,7 @@
 
 _BLANK_ID = "(patient_id IS NULL OR regexp_matches(patient_id, '^[\\s\u00a0]*$'))"
 
-_RULE_FAILS = f"""
+RULE_FAILURE_COUNTS = f"""
     count(*) AS n,
     count(*) FILTER (WHERE {_BLANK_ID}) AS f0,
     count(*) FILTER (WHERE readmission_30d IS NULL) AS f1,
@@ -19,11 +19,11 @@ _RULE_ROWS = """
     SELECT 'department approved', f4, n FROM c"""
 
 VALIDATION_REPORT_SQL = f"""
-WITH c AS (SELECT {_RULE_FAILS} FROM discharges), r AS ({_RULE_ROWS})
+WITH c AS (SELECT {RULE_FAILURE_COUNTS} FROM discharges), r AS ({_RULE_ROWS})
 SELECT rule, f = 0 AS success, CAST(n - f AS BIGINT) AS passed, CAST(f AS BIGINT) AS failed FROM r"""
 
 SUITE_SUCCESS_SQL = f"""
-WITH c AS (SELECT {_RULE_FAILS} FROM discharges), r AS ({_RULE_ROWS})
+WITH c AS (SELECT {RULE_FAILURE_COUNTS} FROM discharges), r AS ({_RULE_ROWS})
 SELECT bool_and(f = 0) AS success, CAST(count(*) FILTER (WHERE f = 0) AS INTEGER) AS rules_passed,
     5 AS rules_total FROM r"""
 
@@ -104,7 +104,7 @@ SELECT facility_id, CAST(received_at AS DATE) AS received_day, CAST(count(*) AS
 FROM discharges GROUP BY 1, 2"""
 
 VALIDATION_BY_FACILITY_SQL = f"""
-WITH c0 AS (SELECT facility_id, {_RULE_FAILS} FROM discharges GROUP BY facility_id),
+WITH c0 AS (SELECT facility_id, {RULE_FAILURE_COUNTS} FROM discharges GROUP BY facility_id),
 c AS (SELECT f.facility_id, f.facility_name, coalesce(n, 0) AS n, coalesce(f0, 0) AS f0,
         coalesce(f1, 0) AS f1, coalesce(f2, 0) AS f2, coalesce(f3, 0) AS f3, coalesce(f4, 0) AS f4
       FROM facilities f LEFT JOIN c0 USING (facility_id)),
