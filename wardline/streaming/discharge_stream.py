@@ -12,7 +12,8 @@ changed (``update`` mode):
 * gate counts: state is the running row and defect counts per (facility, receipt day);
   each batch logs the updated totals, and the live table is the newest total per group.
 
-Log folders are named by batch id, so a replayed batch overwrites itself.
+Log folders are written per batch attempt and read once per batch id, so a replayed
+batch adds nothing.
 """
 
 from __future__ import annotations
