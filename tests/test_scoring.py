@@ -84,3 +84,24 @@ def test_note_only_for_high_rows(spark):
     notes = {r.record_id: r.intervention_note for r in add_notes(df).collect()}
     assert notes[1].startswith("Patient  P0000000009  is in the High risk tier, driven mainly by recent acute episode")
     assert notes[2] == ""
+
+
+def test_offline_note_writer_reproduces_rule_based_notes(spark, odd_dir):
+    from wardline.plans.discharge_jobs import generate_notes_job, intervention_notes
+
+    written = {r.record_id: r.intervention_note for r in generate_notes_job(spark, odd_dir).collect()}
+    expected = {r.record_id: r.intervention_note for r in intervention_notes(spark, odd_dir).collect()}
+    assert written and written == expected
+
+
+def test_note_writer_replies_are_stripped_and_keyed(spark):
+    from wardline.operators.alerts import generate_notes
+
+    # Invented prompts and a stand-in writer for the test; no model is called.
+    df = spark.createDataFrame([(1, "a"), (2, "bb"), (3, "")], "record_id bigint, prompt string")
+
+    def factory():
+        return lambda prompts, temperature: [f"  note {len(p)} at {temperature}\n" for p in prompts]
+
+    got = {r.record_id: r.intervention_note for r in generate_notes(df, factory).collect()}
+    assert got == {1: "note 1 at 0.2", 2: "note 2 at 0.2", 3: "note 0 at 0.2"}
