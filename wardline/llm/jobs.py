@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import exact_copies, mixing, packing, sharding, token_files
+from wardline.llm import exact_copies, mixing, packing, quality, sharding, token_files, url_rules
 from wardline.sources.storage import new_run_dir
 from wardline.sources.tables import table_path
 
@@ -67,3 +67,25 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies.exact_copies(_documents(spark, data_dir)).select(
         "doc_id", F.col("high").alias("keep_id"), "group_size", (F.col("doc_id") == F.col("high")).alias("kept"), "text_sha256"
     )
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and whether the quality rules keep it."""
+    return quality.judge_documents(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"
+    )
+
+
+#: (verdict, host, path) of the page filter.
+PAGE_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path, deciding rule and verdict."""
+    return url_rules.judge_urls(spark.read.parquet(table_path(data_dir, "pages")), PAGE_RULES)
