@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import exact_copies, mixing, packing, quality, sharding, token_files, url_rules
+from wardline.llm import exact_copies, mixing, near_copies, packing, quality, sharding, token_files, url_rules
 from wardline.sources.storage import new_run_dir
 from wardline.sources.tables import table_path
 
@@ -89,3 +89,8 @@ PAGE_RULES = [
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, deciding rule and verdict."""
     return url_rules.judge_urls(spark.read.parquet(table_path(data_dir, "pages")), PAGE_RULES)
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of texts that share four fifths of their five-word runs."""
+    return near_copies.near_copies(_documents(spark, data_dir))

@@ -65,16 +65,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def text_slices(batch: pa.RecordBatch | pa.Table, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Table]:
+def text_slices(rows: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges of at most ``max_bytes`` of text (one longer text stands alone)."""
-    if batch.num_rows == 0:
-        return
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False) if isinstance(batch, pa.RecordBatch) else pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
-    ends = np.cumsum(lengths.astype(np.int64))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(rows[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first, base = 0, 0
-    while first < batch.num_rows:
-        last = max(first + 1, int(np.searchsorted(ends, base + max_bytes, "right")))
-        yield batch.slice(first, last - first)
+    while first < rows.num_rows:
+        last = min(max(first + 1, int(np.searchsorted(ends, base + max_bytes, "right"))), first + max_rows)
+        yield rows.slice(first, last - first)
         first, base = last, int(ends[last - 1])
 
 
