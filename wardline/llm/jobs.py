@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import exact_copies, mixing, near_copies, packing, quality, sharding, token_files, url_rules
+from wardline.llm import exact_copies, mixing, near_copies, packing, quality, repeated_passages, sharding, token_files, url_rules
 from wardline.sources.storage import new_run_dir
 from wardline.sources.tables import table_path
 
@@ -94,3 +94,10 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component of texts that share four fifths of their five-word runs."""
     return near_copies.near_copies(_documents(spark, data_dir))
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage, and a digest of the others."""
+    return repeated_passages.remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256")
+    )

@@ -151,39 +151,91 @@ def _verify(similarity: Fraction):
     return check
 
 
+def may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Whether sets with these counts and sizes can share enough runs; one side may be a box's corner."""
+    top, total = similarity.numerator, similarity.numerator + similarity.denominator
+    return np.minimum(a, b).sum(1, dtype=np.int64) * total >= (size_a + size_b) * top
+
+
 def tree_join(vectors: np.ndarray, sizes: np.ndarray, component: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points in different components that may reach the similarity, as row numbers."""
-    order = np.lexsort((vectors[:, 0], sizes))
-    vectors, sizes, component = vectors[order].astype(np.int32), sizes[order].astype(np.int64), component[order]
-    first = np.arange(0, len(order), LEAF)
+    """Pairs of points in different components that may link, as row numbers; rows come by size."""
+    first = np.arange(0, len(sizes), LEAF)
     corner, least = np.maximum.reduceat(vectors, first), sizes[first]
-    top, total = similarity.numerator, similarity.numerator + similarity.denominator
     left, right = [], []
-    for k in range(len(order)):
-        after = first + LEAF > k + 1
-        near = after & (least * top <= sizes[k] * similarity.denominator)
-        near[near] = np.minimum(corner[near], vectors[k]).sum(1) * total >= (sizes[k] + least[near]) * top
+    for k in range(len(sizes)):
+        near = np.flatnonzero((first + LEAF > k + 1) & (least * similarity.numerator <= sizes[k] * similarity.denominator))
+        near = near[may_link(corner[near], vectors[k], least[near], sizes[k], similarity)]
         rows = (first[near][:, None] + np.arange(LEAF)).ravel()
-        rows = rows[(rows > k) & (rows < len(order))]
+        rows = rows[(rows > k) & (rows < len(sizes))]
         rows = rows[component[rows] != component[k]]
-        rows = rows[np.minimum(vectors[rows], vectors[k]).sum(1) * total >= (sizes[k] + sizes[rows]) * top]
-        left.append(np.full(len(rows), order[k]))
-        right.append(order[rows])
+        rows = rows[may_link(vectors[rows], vectors[k], sizes[rows], sizes[k], similarity)]
+        left.append(np.full(len(rows), k))
+        right.append(rows)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def leaf_join(tree: np.ndarray, vectors: np.ndarray, sizes: np.ndarray, component: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The same for many trees of one leaf each, all at once; ``tree`` numbers them in order."""
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for step in range(1, LEAF):
+        k = np.flatnonzero(tree[step:] == tree[:-step])
+        if not len(k):
+            break
+        k = k[(component[k] != component[k + step]) & (sizes[k + step] * similarity.numerator <= sizes[k] * similarity.denominator)]
+        k = k[may_link(vectors[k], vectors[k + step], sizes[k], sizes[k + step], similarity)]
+        left.append(k)
+        right.append(k + step)
     return np.concatenate(left), np.concatenate(right)
 
 
 def _search(similarity: Fraction):
-    def search(rows: pa.Table) -> pa.Table:
-        """Candidates of one tree; rows of two blocks meet here, or of one block with itself."""
-        sets = rows["set_id"].to_numpy()
-        vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.uint16).reshape(-1, GROUPS)
-        a, b = tree_join(vectors, rows["size"].to_numpy(), rows["component"].to_numpy(), similarity)
-        pairs = np.unique(np.stack([np.minimum(sets[a], sets[b]), np.maximum(sets[a], sets[b])]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Candidates of all trees of a partition, whose rows come tree by tree and by size."""
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+            tree = rows["tree"].to_numpy()
+            last = int(np.searchsorted(tree, tree[-1]))
+            held = rows.slice(last)
+            yield _candidates(rows.slice(0, last), similarity)
+        if held is not None:
+            yield _candidates(held, similarity)
 
     return search
 
 
+def _candidates(rows: pa.Table, similarity: Fraction) -> pa.RecordBatch:
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    sets = rows["set_id"].to_numpy()
+    if len(sets):
+        tree, sizes, component = (rows[c].to_numpy() for c in ("tree", "size", "component"))
+        vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+        first = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]])
+        length = np.diff(np.append(first, len(tree)))
+        for start, n in zip(first[length > LEAF], length[length > LEAF], strict=True):
+            span = slice(start, start + n)
+            a, b = tree_join(vectors[span], sizes[span], component[span], similarity)
+            left.append(a + start)
+            right.append(b + start)
+        small = np.flatnonzero(np.repeat(length <= LEAF, length))
+        a, b = leaf_join(tree[small], vectors[small], sizes[small], component[small], similarity)
+        left.append(small[a])
+        right.append(small[b])
+    a, b = sets[np.concatenate(left)], sets[np.concatenate(right)]
+    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+
+def _possible(similarity: Fraction):
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, GROUPS) for c in ("vector_a", "vector_b"))
+            keep = may_link(a, b, batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), similarity)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep))
+
+    return possible
+
+
 def _with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch, "text"):
@@ -225,6 +277,10 @@ def near_copies(documents: DataFrame, similarity: Fraction = Fraction(4, 5), key
     share = F.struct((F.col("n_shared") / F.col("size")).alias("share"), "set_id")
     hubs = shared.join(candidates, "set_id").groupBy("run").agg(F.max(share)["set_id"].alias("b"))
     stars = shared.join(hubs, "run").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
+    for side in ("a", "b"):
+        points = texts.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("vector").alias(f"vector_{side}"))
+        stars = stars.join(points, side)
+    stars = stars.mapInArrow(_possible(similarity), "a bigint, b bigint")
     links = write_table(linked(stars), f"{folder}/stars")
     labels = connected_components(links).withColumnRenamed("node", "set_id")
 
@@ -240,9 +296,11 @@ def near_copies(documents: DataFrame, similarity: Fraction = Fraction(4, 5), key
     trees = (
         placed.join(apart, "run")
         .select("run", "set_id", "component", F.explode(meetings).alias("at"))
+        .select(F.xxhash64("run", "at").alias("tree"), "set_id", "component")
         .join(texts.select("set_id", "size", "vector"), "set_id")
-        .groupBy("run", "at")
-        .applyInArrow(_search(similarity), "a bigint, b bigint")
+        .repartition(partitions, "tree")
+        .sortWithinPartitions("tree", "size")
+        .mapInArrow(_search(similarity), "a bigint, b bigint")
         .distinct()
     )
     more = write_table(linked(trees), f"{folder}/links")
