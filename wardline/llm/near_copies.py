@@ -21,6 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,36 +118,60 @@ def _rare_runs(ranks: np.ndarray, similarity: Fraction, owners: int):
                 chosen[once] = True
                 place = np.arange(len(order)) - found.first[found.text]
                 keep = (place < reach[found.text]) & chosen[found.text]
-                value = order[keep] & np.uint64((1 << 48) - 1)
-                columns = deal((value % np.uint64(owners)).astype(np.int32), value, found.set_ids()[found.text[keep]])
-                yield pa.RecordBatch.from_arrays([*columns], names=["owner", "runs", "sets"])
+                value, text = order[keep] & np.uint64((1 << 48) - 1), found.text[keep]
+                columns = (value >> np.uint64(16)).astype(np.uint32), found.set_ids()[text], sizes[text].astype(np.uint32)
+                columns = deal((value % np.uint64(owners)).astype(np.int32), *columns)
+                yield pa.RecordBatch.from_arrays([*columns], names=["owner", "runs", "sets", "sizes"])
 
     return emit
 
 
-def _shared_runs(rows: pa.Table) -> pa.Table:
-    """(run, set) where two or more different sets have the run among their rarest."""
-    run, sets = unpack(rows["runs"], np.uint64)[0], unpack(rows["sets"], np.int64)[0]
-    order = np.lexsort((sets, run))
-    run, sets = run[order], sets[order]
-    fresh = np.r_[True, (run[1:] != run[:-1]) | (sets[1:] != sets[:-1])]
-    run, sets = run[fresh], sets[fresh]
-    same = np.r_[False, run[1:] == run[:-1], False]
-    keep = same[1:] | same[:-1]
-    return pa.table({"run": run[keep].astype(np.int64), "set_id": sets[keep]})
+def _shared_runs(similarity: Fraction):
+    def share(rows: pa.Table) -> pa.Table:
+        """(run, set) where another set of similar size has the run among its rarest, too."""
+        run, sets, sizes = (unpack(rows[c], k)[0] for c, k in (("runs", np.uint32), ("sets", np.int64), ("sizes", np.uint32)))
+        order = np.lexsort((sets, sizes, run))
+        run, sets, sizes = run[order], sets[order], sizes[order].astype(np.int64)
+        fresh = np.r_[True, (run[1:] != run[:-1]) | (sets[1:] != sets[:-1])]
+        run, sets, sizes = run[fresh], sets[fresh], sizes[fresh]
+        close = (run[1:] == run[:-1]) & (sizes[1:] * similarity.numerator <= sizes[:-1] * similarity.denominator)
+        keep = np.r_[close, False] | np.r_[False, close]
+        named = run[keep].astype(np.int64) | (rows["owner"][0].as_py() << 32)
+        return pa.table({"run": named, "set_id": sets[keep]})
+
+    return share
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, so that they take less room on their way."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = [t.encode() for t in pc.fill_null(batch["text"], "").to_pylist()]
+        packed = pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["key"], packed, pa.array(map(len, texts), pa.int32())], names=["key", "packed", "n_bytes"])
+
+
+def _unpack(packed: pa.Array, n_bytes: pa.Array) -> pa.Array:
+    codec = pa.Codec("zstd")
+    texts = [codec.decompress(p, n, asbytes=True).decode() if n else "" for p, n in zip(packed.to_pylist(), n_bytes.to_pylist(), strict=True)]
+    return pa.array(texts, pa.string())
+
+
+def _few(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for first in range(0, len(rows), 256):
+        yield rows.slice(first, 256)
 
 
 def _verify(similarity: Fraction):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text_a"):
-                for rows in text_slices(part, "text_b"):
-                    a, b = Shingles(rows["text_a"]), Shingles(rows["text_b"])
-                    key = lambda s: (s.text.astype(np.uint64) << np.uint64(HASH_BITS)) | s.values
-                    both = np.intersect1d(key(a), key(b), assume_unique=True) >> np.uint64(HASH_BITS)
-                    shared = np.bincount(both.astype(np.int64), minlength=len(rows))
-                    linked = shared * similarity.denominator >= (a.sizes + b.sizes - shared) * similarity.numerator
-                    yield pa.RecordBatch.from_arrays([rows["a"], rows["b"]], names=["a", "b"]).filter(pa.array(linked))
+            for rows in _few(batch):
+                a, b = (Shingles(_unpack(rows[f"packed_{x}"], rows[f"n_bytes_{x}"])) for x in "ab")
+                key = lambda s: (s.text.astype(np.uint64) << np.uint64(HASH_BITS)) | s.values
+                both = np.intersect1d(key(a), key(b), assume_unique=True) >> np.uint64(HASH_BITS)
+                shared = np.bincount(both.astype(np.int64), minlength=len(rows))
+                linked = shared * similarity.denominator >= (a.sizes + b.sizes - shared) * similarity.numerator
+                yield pa.RecordBatch.from_arrays([rows["a"], rows["b"]], names=["a", "b"]).filter(pa.array(linked))
 
     return check
 
@@ -228,19 +253,35 @@ def _candidates(rows: pa.Table, similarity: Fraction) -> pa.RecordBatch:
 
 def _possible(similarity: Fraction):
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs that may still link by their wide vectors, folded to the narrower one's width."""
+        total = similarity.numerator + similarity.denominator
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, GROUPS) for c in ("vector_a", "vector_b"))
-            keep = may_link(a, b, batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), similarity)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep))
+            keep = []
+            for a, b, size_a, size_b in zip(*(batch[c].to_pylist() for c in ("wide_a", "wide_b", "size_a", "size_b")), strict=True):
+                width = min(len(a), len(b))
+                a, b = (np.frombuffer(x, np.uint8).reshape(-1, width).sum(0, dtype=np.int64) for x in (a, b))
+                keep.append(int(np.minimum(a, b).sum()) * total >= (size_a + size_b) * similarity.numerator)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return possible
 
 
 def _with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's count vector, and a wide one of about six runs a group for closer bounds."""
     for batch in batches:
-        for rows in text_slices(batch, "text"):
-            vectors = pa.array([v.tobytes() for v in Shingles(rows["text"]).vectors()], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows["set_id"], rows["size"], rows["text"], vectors], names=["set_id", "size", "text", "vector"])
+        for rows in _few(batch):
+            found = Shingles(_unpack(rows["packed"], rows["n_bytes"]))
+            vectors = pa.array([v.tobytes() for v in found.vectors()], pa.binary())
+            wide = []
+            for first, last in zip(found.first[:-1], found.first[1:], strict=True):
+                width = max(GROUPS, 1 << (int(last - first) // 8).bit_length())
+                counts = np.bincount((found.values[first:last] % np.uint64(width)).astype(np.int64), minlength=width)
+                wide.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+            same = pa.array(found.set_ids() == rows["set_id"].to_numpy())  # else another text of an equal key
+            yield pa.RecordBatch.from_arrays(
+                [*(rows[c] for c in ("set_id", "size", "packed", "n_bytes")), vectors, pa.array(wide, pa.binary())],
+                names=["set_id", "size", "packed", "n_bytes", "vector", "wide"],
+            ).filter(same)
 
 
 def near_copies(documents: DataFrame, similarity: Fraction = Fraction(4, 5), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -259,28 +300,31 @@ def near_copies(documents: DataFrame, similarity: Fraction = Fraction(4, 5), key
     survey = write_table(rows.mapInArrow(_survey, f"key {kind}, set_id bigint, size bigint, cell int"), f"{folder}/survey")
     sets = survey.where("cell is null").select("key", "set_id", "size")
 
-    rare = rows.mapInArrow(_rare_runs(_ranks(survey), similarity, 4 * partitions), "owner int, runs binary, sets binary")
-    shared = write_table(rare.groupBy("owner").applyInArrow(_shared_runs, "run bigint, set_id bigint"), f"{folder}/shared")
+    rare = rows.mapInArrow(_rare_runs(_ranks(survey), similarity, 4 * partitions), "owner int, runs binary, sets binary, sizes binary")
+    shared = write_table(rare.groupBy("owner").applyInArrow(_shared_runs(similarity), "run bigint, set_id bigint"), f"{folder}/shared")
     typical = shared.groupBy("set_id").agg(F.count("*").alias("n_shared"))
     candidates = typical.join(sets.groupBy("set_id").agg(F.min("key").alias("key"), F.first("size").alias("size")), "set_id")
     texts = write_table(
-        rows.join(candidates.select("key", "set_id", "size"), "key").dropDuplicates(["set_id"]).select("set_id", "size", "text")
-        .mapInArrow(_with_vectors, "set_id bigint, size bigint, text string, vector binary"),
+        rows.mapInArrow(_pack, f"key {kind}, packed binary, n_bytes int")
+        .join(candidates.select("key", "set_id", "size"), "key")
+        .select("set_id", "size", "packed", "n_bytes")
+        .mapInArrow(_with_vectors, "set_id bigint, size bigint, packed binary, n_bytes int, vector binary, wide binary"),
         f"{folder}/texts",
     )
 
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            named = texts.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
+            pairs = pairs.join(named, side)
+        return pairs
+
     def linked(pairs: DataFrame) -> DataFrame:
-        a = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
-        b = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify(similarity), "a bigint, b bigint")
+        possible = with_both(pairs, "size", "wide").mapInArrow(_possible(similarity), "a bigint, b bigint")
+        return with_both(possible, "packed", "n_bytes").mapInArrow(_verify(similarity), "a bigint, b bigint")
 
     share = F.struct((F.col("n_shared") / F.col("size")).alias("share"), "set_id")
     hubs = shared.join(candidates, "set_id").groupBy("run").agg(F.max(share)["set_id"].alias("b"))
     stars = shared.join(hubs, "run").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
-    for side in ("a", "b"):
-        points = texts.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("vector").alias(f"vector_{side}"))
-        stars = stars.join(points, side)
-    stars = stars.mapInArrow(_possible(similarity), "a bigint, b bigint")
     links = write_table(linked(stars), f"{folder}/stars")
     labels = connected_components(links).withColumnRenamed("node", "set_id")
 
