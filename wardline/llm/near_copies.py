@@ -32,7 +32,7 @@ from wardline.llm.words import Words, mix, runs, text_slices
 from wardline.sources.storage import new_run_dir, write_table
 
 SHINGLE = 5
-GROUPS = 64
+GROUPS = 256
 LEAF = 32
 BLOCK = 2048
 HASH_BITS = 52
@@ -68,11 +68,19 @@ class Shingles:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.values + np.uint64(1)))])
         return mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.sizes.astype(np.uint64)).astype(np.int64)
 
-    def vectors(self) -> np.ndarray:
-        """How many runs each text has in each group."""
+    def vectors(self) -> list[bytes]:
+        """How many runs each text has in each group, as bytes for ``read_vectors``."""
         group = (self.values % np.uint64(GROUPS)).astype(np.int64)
         counts = np.bincount(self.text * GROUPS + group, minlength=len(self.sizes) * GROUPS)
-        return np.minimum(counts, 65535).astype(np.uint16).reshape(-1, GROUPS)
+        counts = counts.reshape(-1, GROUPS)
+        unit = -(-counts.max(1, initial=1, keepdims=True) // 255)
+        return [x.tobytes() for x in np.hstack([unit, -(-counts // unit)]).astype(np.uint8)]
+
+
+def read_vectors(packed: list[bytes]) -> np.ndarray:
+    """Counts from bytes: a unit, then each group's count in units, rounded up so that bounds hold."""
+    values = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, GROUPS + 1)
+    return values[:, 1:].astype(np.uint16) * values[:, :1]
 
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +242,7 @@ def _candidates(rows: pa.Table, similarity: Fraction) -> pa.RecordBatch:
     sets = rows["set_id"].to_numpy()
     if len(sets):
         tree, sizes, component = (rows[c].to_numpy() for c in ("tree", "size", "component"))
-        vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+        vectors = read_vectors(rows["vector"].to_pylist())
         first = np.flatnonzero(np.r_[True, tree[1:] != tree[:-1]])
         length = np.diff(np.append(first, len(tree)))
         for start, n in zip(first[length > LEAF], length[length > LEAF], strict=True):
@@ -271,10 +279,10 @@ def _with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for rows in _few(batch):
             found = Shingles(_unpack(rows["packed"], rows["n_bytes"]))
-            vectors = pa.array([v.tobytes() for v in found.vectors()], pa.binary())
+            vectors = pa.array(found.vectors(), pa.binary())
             wide = []
             for first, last in zip(found.first[:-1], found.first[1:], strict=True):
-                width = max(GROUPS, 1 << (int(last - first) // 8).bit_length())
+                width = max(64, 1 << (int(last - first) // 8).bit_length())
                 counts = np.bincount((found.values[first:last] % np.uint64(width)).astype(np.int64), minlength=width)
                 wide.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             same = pa.array(found.set_ids() == rows["set_id"].to_numpy())  # else another text of an equal key
