@@ -86,9 +86,10 @@ def parse_double_text(col: Column | str) -> Column:
 
 
 def decimal_of_text(col: Column | str) -> Column:
-    """Read text as a decimal number (null for anything else)."""
+    """Read text as a decimal number of at most ten places (null for anything else)."""
     c = _c(col)
-    return F.when(is_decimal_text(c), c.try_cast(DecimalType(38, 10)))
+    finer = c.rlike(r"\.\d{10}\d*[1-9]")  # the type would round these digits away
+    return F.when(is_decimal_text(c) & ~finer, c.try_cast(DecimalType(38, 10)))
 
 
 def int_of_decimal(col: Column | str) -> Column:

@@ -96,15 +96,15 @@ def generate_notes(
     temperature: float = 0.2,
     key_col: str = "record_id",
     prompt_col: str = "prompt",
-    max_concurrency: int = 8,
+    max_concurrency: int | None = None,
 ) -> DataFrame:
     """Send each row's prompt to a note writer and keep the reply, stripped of white space.
 
     ``writer_factory`` is called once per task on the executor and returns a function
     mapping a list of prompts to a list of replies (so a chat client can batch calls).
     Filter to the rows that need a note first: Catalyst cannot push a filter below this
-    Python step. ``max_concurrency`` caps the parallel tasks, which bounds the request
-    rate against the model endpoint. Replies are side effects, so callers should write
+    Python step. ``max_concurrency``, if given, caps the parallel tasks, which bounds the
+    request rate against the model endpoint. Replies are side effects, so callers should write
     the result once rather than recompute it.
     """
 
@@ -117,7 +117,10 @@ def generate_notes(
             )
 
     schema = f"{key_col} bigint, intervention_note string"
-    return df.select(key_col, prompt_col).repartition(max_concurrency, key_col).mapInPandas(_run, schema)
+    prompts = df.select(key_col, prompt_col)
+    if max_concurrency is not None:
+        prompts = prompts.repartition(max_concurrency, key_col)
+    return prompts.mapInPandas(_run, schema)
 
 
 def rule_based_writer_factory(

@@ -301,12 +301,11 @@ def _sketch_input(field) -> Column:
     return c.cast("string")
 
 
-def approximate_profile(df: DataFrame, exact_below: int = 120, lg_config_k: int = 14) -> DataFrame:
+def approximate_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact null counts, HyperLogLog distinct estimates and approximate medians, in one scan.
 
     Distinct counts come from mergeable HLL sketches (2^14 buckets: about 0.8% relative
-    error). Columns whose estimate is small are recounted exactly in a second, narrow
-    pass, so a small distinct count is reported exactly.
+    error), which hold small sets of values in full and so count them exactly.
     """
     fields = df.schema.fields
     aggs = []
@@ -319,12 +318,10 @@ def approximate_profile(df: DataFrame, exact_below: int = 120, lg_config_k: int
         if _is_numeric(f.dataType):
             aggs.append(F.percentile_approx(c.cast("double"), 0.5, 10000).alias(f"{f.name}__median"))
     wide = df.agg(*aggs).first()
-    small = [f.name for f in fields if wide[f"{f.name}__hll"] <= exact_below]
-    exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first().asDict() if small else {}
     spark = df.sparkSession
     rows = []
     for f in fields:
-        estimate = exact.get(f.name, wide[f"{f.name}__hll"])
+        estimate = wide[f"{f.name}__hll"]
         median = wide[f"{f.name}__median"] if _is_numeric(f.dataType) else None
         rows.append((f.name, int(wide[f"{f.name}__missing"]), int(estimate), median))
     return spark.createDataFrame(

@@ -1,11 +1,13 @@
 """Model jobs: features, the seeded split, the boosted-tree fit, predictions and metrics.
 
-All of them share one split and one fitted model per session and input folder, so a run
-that asks for several of them trains once.
+All of them share one split and one fitted model per session and state of the input files, so a
+run that asks for several of them trains once, and changed files lead to a new split and model.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,17 @@ from wardline.sources.csv import write_csv
 from wardline.sources.storage import new_run_dir, write_table
 from wardline.sources.tables import read_discharges
 
+_LOG = logging.getLogger(__name__)
 _SPLITS: dict[tuple, DataFrame] = {}
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), GBT_SETTINGS.seed, GBT_SETTINGS.test_share)
+    """Names the session, the settings and the input's files as they are now, not just their folder."""
+    files = read_discharges(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    state = files.groupBy(*files.columns).count().agg(F.bit_xor(F.xxhash64(*files.columns, "count"))).first()[0]
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, GBT_SETTINGS.seed, GBT_SETTINGS.test_share)
 
 
 def split_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +125,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         fitted_model(spark, data_dir)
     except Exception:
+        _LOG.exception("training failed; the scorecard takes over")
         return spark.createDataFrame(
             [("scorecard", train_rows, test_rows, None, None, None, None, None)],
             "scorer string, train_rows bigint, test_rows bigint, accuracy double, precision double, "

@@ -253,8 +253,7 @@ NOTE_PROMPT_FIELDS: tuple[str, ...] = (
 # Daily digest texts: the daily workflow's note (%s slots: prior admissions, stay) and the
 # URGENT line, which quotes the note's first sentence (%s slots: patient id, department, sentence).
 DAILY_NOTE_TEMPLATE = (
-    "Patient is High risk mainly due to prior admissions (%s) and length of stay (%s days). "
-    "Complete coordinator phone follow-up within 48 hours."
+    "Patient is High risk mainly due to prior admissions (%s) and length of stay (%s days)."
 )
 DAILY_URGENT_LINE = "\u26a0\ufe0f Patient %s \u2014 %s \u2014 %s"
 NO_URGENT_TODAY = "No URGENT patients today."
