@@ -100,17 +100,18 @@ def estimate(votes: DataFrame) -> list[float]:
     The first guess takes a text with two or more objections as bad.
     """
     patterns = checkpoint(votes.groupBy(*RULES).count())
-    cases = [(rule, vote) for rule in RULES for vote in (-1, 0, 1)]
     objections = sum((F.when(F.col(rule) < 0, 1).otherwise(0) for rule in RULES), F.lit(0))
     p_good = F.when(objections >= 2, 0.05).otherwise(0.95)
+    votes_cast = F.explode(F.array(*[F.struct(F.lit(k).alias("rule"), F.col(r).alias("vote")) for k, r in enumerate(RULES)]))
     for _ in range(STEPS):
-        share = patterns.select(*RULES, F.col("count").alias("n"), (F.col("count") * p_good).alias("good"))
-        given = [F.sum(F.when(F.col(rule) == vote, F.col(n)).otherwise(0.0)) for n in ("n", "good") for rule, vote in cases]
-        found = [x or 0.0 for x in share.agg(F.sum("n"), F.sum("good"), *given).first()]
-        (n, good), n_with, good_with = found[:2], found[2 : 2 + len(cases)], found[2 + len(cases) :]
+        share = patterns.select(F.col("count").alias("n"), (F.col("count") * p_good).alias("good"), votes_cast.alias("cast"))
+        sums = share.groupBy("cast.rule", "cast.vote").agg(F.sum("n"), F.sum("good")).collect()  # three for each rule
+        found = {(rule, vote): (n, good) for rule, vote, n, good in sums}
+        n, good = (sum(x[k] for (rule, _), x in found.items() if rule == 0) for k in (0, 1))
         bad = n - good
         model = [math.log((good + 1) / (bad + 1))]
-        for a, g in zip(n_with, good_with, strict=True):
+        for case in ((k, vote) for k in range(len(RULES)) for vote in (-1, 0, 1)):
+            a, g = found.get(case, (0, 0.0))
             model.append(math.log((g + 0.1) / (good + 0.3)) - math.log((max(a - g, 0.0) + 0.1) / (bad + 0.3)))
         p_good = 1 / (1 + F.exp(-_log_odds(model)))
     return model
