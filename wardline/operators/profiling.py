@@ -313,7 +313,11 @@ def approximate_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
         c = F.col(f.name)
         aggs += [
             F.count_if(c.isNull()).alias(f"{f.name}__missing"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f), lg_config_k)).alias(f"{f.name}__hll"),
+            # The sketch passes over empty text, which is a value like any other.
+            (
+                F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f), lg_config_k))
+                + F.coalesce(F.max((_sketch_input(f).cast("string") == "").cast("int")), F.lit(0))
+            ).alias(f"{f.name}__hll"),
         ]
         if _is_numeric(f.dataType):
             aggs.append(F.percentile_approx(c.cast("double"), 0.5, 10000).alias(f"{f.name}__median"))

@@ -67,7 +67,8 @@ def grouped_row_number(
     """
     groups = list(group_cols)
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint")
-    with_blk = df.withColumn("_blk", blk)
+    # Spark would accept rows that lie by group alone, and leave a large group to one task.
+    with_blk = df.withColumn("_blk", blk).repartition(*groups, "_blk")
     numbered = with_blk.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*groups, "_blk").orderBy(order_col))
     )
@@ -160,6 +161,8 @@ def cumulative_before(
     bucketed = (
         df.join(bounds, groups, "left") if groups else df.crossJoin(bounds)
     ).withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < value))).drop("_bounds")
+    # Rows come by group from the join; a large group has to spread over its ranges.
+    bucketed = bucketed.repartition(*groups, "_bucket")
     totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
     prior = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

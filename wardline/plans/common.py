@@ -24,19 +24,42 @@ ALERT_COLUMNS = (
 )
 
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+# What the scorecards, factor lists, notes and prompts read.
+SCORE_COLUMNS = (
+    "patient_id",
+    "age",
+    "department",
+    "length_of_stay",
+    "discharge_disposition",
+    "prev_admissions_12m",
+    "num_medications",
+)
+_CLEANING_COLUMNS = ("patient_id", "total_bill_usd", "readmission_30d")
+
+
+def _feed(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """The feed with its keys and the named columns, or whole.
+
+    A merged row is one value to the optimizer, so columns have to go before the merge. Rows that
+    agree in record and receipt time are copies, so fewer columns choose the same version.
+    """
+    wanted = {"record_id", "received_at", *(columns or DISCHARGE_COLUMNS)}
+    return read_discharges(spark, data_dir).select(*[c for c in DISCHARGE_COLUMNS if c in wanted])
+
+
+def current_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Current version of every discharge record, with versions and first receipt time."""
-    return current_versions(read_discharges(spark, data_dir))
+    return current_versions(_feed(spark, data_dir, columns))
 
 
-def latest_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_current_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Current version of every record, without the version statistics (one shuffle)."""
-    return latest_rows(read_discharges(spark, data_dir))
+    return latest_rows(_feed(spark, data_dir, columns))
 
 
-def clean_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rows that pass cleaning, with the 16 stored columns."""
-    return clean_rows(latest_current_rows(spark, data_dir)).select(*DISCHARGE_COLUMNS)
+def clean_current_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current rows that pass cleaning, with the named columns (and those cleaning reads) or all."""
+    return clean_rows(latest_current_rows(spark, data_dir, *columns, *(_CLEANING_COLUMNS if columns else ())))
 
 
 def default_scored(clean: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from wardline.operators.scoring import apply_scorecard, department_weight
 from wardline.operators.versions import merge_current
 from wardline.plans.common import (
     ALERT_COLUMNS,
+    SCORE_COLUMNS,
     clean_current_rows,
     current_rows,
     latest_current_rows,
@@ -86,7 +87,7 @@ def first_clean_rows(spark: SparkSession, data_dir: str, limit: int = 5) -> Data
         F.col("patient_id").asc_nulls_last(),
         F.col("record_id").asc(),
     ]
-    head = clean_current_rows(spark, data_dir).orderBy(*order).limit(limit)
+    head = clean_current_rows(spark, data_dir, "department", "discharge_date").orderBy(*order).limit(limit)
     return head.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
         "record_id",
@@ -98,7 +99,7 @@ def first_clean_rows(spark: SparkSession, data_dir: str, limit: int = 5) -> Data
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Current rows that cleaning drops, with every reason, written to a quarantine table."""
-    rejects = quarantine_rows(latest_current_rows(spark, data_dir)).select(
+    rejects = quarantine_rows(latest_current_rows(spark, data_dir, "facility_id", "patient_id", "readmission_30d", "total_bill_usd")).select(
         "record_id", "facility_id", "received_at", "reasons"
     )
     run = new_run_dir(spark, "quarantine_rejects", output_dir)
@@ -107,7 +108,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def previous_day_slice(spark: SparkSession, data_dir: str, run_date: str = "2026-03-16") -> DataFrame:
     """Current records discharged on the day before ``run_date``."""
-    return previous_day_rows(latest_current_rows(spark, data_dir), run_date).select(
+    return previous_day_rows(latest_current_rows(spark, data_dir, "facility_id", "patient_id", "department", "discharge_date"), run_date).select(
         "record_id", "facility_id", "patient_id", "department", "discharge_date", "received_at"
     )
 
@@ -117,7 +118,7 @@ def previous_day_slice(spark: SparkSession, data_dir: str, run_date: str = "2026
 
 def scored_discharges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every clean current record scored by the default scorecard; written and returned."""
-    scored = default_scored(clean_current_rows(spark, data_dir)).select(
+    scored = default_scored(clean_current_rows(spark, data_dir, *SCORE_COLUMNS)).select(
         "record_id", "patient_id", "department", "readmission_probability", "risk_tier", "alert_priority"
     )
     run = new_run_dir(spark, "scored_discharges", output_dir)
@@ -126,7 +127,7 @@ def scored_discharges(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def high_risk_alerts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship alert rows, not yet written anywhere."""
-    return default_alerts(clean_current_rows(spark, data_dir)).select(*ALERT_COLUMNS)
+    return default_alerts(clean_current_rows(spark, data_dir, *SCORE_COLUMNS)).select(*ALERT_COLUMNS)
 
 
 def high_risk_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,13 +144,13 @@ def high_risk_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def intervention_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors and coordinator note of every High-risk clean record."""
-    scored = default_scored(clean_current_rows(spark, data_dir)).filter(F.col("risk_tier") == "High")
+    scored = default_scored(clean_current_rows(spark, data_dir, *SCORE_COLUMNS)).filter(F.col("risk_tier") == "High")
     return add_notes(scored, keep_factors=True).select("record_id", "factor_1", "factor_2", "intervention_note")
 
 
 def note_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One note-writing prompt per High-risk clean record."""
-    high = default_scored(clean_current_rows(spark, data_dir)).filter(F.col("risk_tier") == "High")
+    high = default_scored(clean_current_rows(spark, data_dir, *SCORE_COLUMNS)).filter(F.col("risk_tier") == "High")
     return add_prompts(high).select("record_id", "instruction", "fields", "prompt")
 
 
@@ -159,7 +160,7 @@ def generate_notes_job(spark: SparkSession, data_dir: str, writer_factory=None,
     Without a ``writer_factory`` the offline rule-based writer is used, so no patient data
     leaves the cluster unless the caller supplies a model client.
     """
-    high = default_scored(clean_current_rows(spark, data_dir)).filter(F.col("risk_tier") == "High")
+    high = default_scored(clean_current_rows(spark, data_dir, *SCORE_COLUMNS)).filter(F.col("risk_tier") == "High")
     prompts = add_prompts(high)
     notes = generate_notes(prompts, writer_factory or rule_based_writer_factory())
     run = new_run_dir(spark, "generate_notes", output_dir)
@@ -168,7 +169,7 @@ def generate_notes_job(spark: SparkSession, data_dir: str, writer_factory=None,
 
 def alerts_by_facility_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship alerts counted per facility, discharge day and priority."""
-    alerts = default_alerts(clean_current_rows(spark, data_dir))
+    alerts = default_alerts(clean_current_rows(spark, data_dir, *SCORE_COLUMNS, "facility_id", "discharge_date"))
     return alerts.groupBy("facility_id", "discharge_date", "alert_priority").agg(
         F.count(F.lit(1)).alias("alerts")
     )
@@ -176,7 +177,7 @@ def alerts_by_facility_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_alert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients (trimmed, upper-cased id) with two or more High-risk alerts."""
-    alerts = default_alerts(clean_current_rows(spark, data_dir))
+    alerts = default_alerts(clean_current_rows(spark, data_dir, *SCORE_COLUMNS))
     per_patient = alerts.groupBy(F.upper(strip_ws("patient_id")).alias("patient_key")).agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count_if(F.col("alert_priority") == "URGENT").alias("urgent_alerts"),
@@ -191,7 +192,7 @@ def urgent_worklist(spark: SparkSession, data_dir: str, per_facility: int = 10)
     The ``row_number() <= k`` filter lets Spark keep only the top rows of each facility
     inside every task before the shuffle, so a busy facility does not move all its rows.
     """
-    alerts = default_alerts(clean_current_rows(spark, data_dir)).filter(F.col("alert_priority") == "URGENT")
+    alerts = default_alerts(clean_current_rows(spark, data_dir, *SCORE_COLUMNS, "facility_id")).filter(F.col("alert_priority") == "URGENT")
     w = Window.partitionBy("facility_id").orderBy(F.col("readmission_probability").desc(), F.col("record_id"))
     top = alerts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= per_facility)
     facilities = read_facilities(spark, data_dir).select("facility_id", "facility_name")
@@ -207,7 +208,7 @@ def urgent_worklist(spark: SparkSession, data_dir: str, per_facility: int = 10)
 
 def readmission_rate_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed readmission rate per facility and department over current labelled rows."""
-    cur = latest_current_rows(spark, data_dir).filter(
+    cur = latest_current_rows(spark, data_dir, "facility_id", "department", "readmission_30d").filter(
         F.col("readmission_30d").isin(0, 1) & F.col("department").isin(list(DEPARTMENTS))
     )
     rates = cur.groupBy("facility_id", "department").agg(
@@ -230,7 +231,7 @@ def readmission_rate_by_facility(spark: SparkSession, data_dir: str) -> DataFram
 
 def department_weight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department weight of each current record under the three scorecard presets."""
-    cur = latest_current_rows(spark, data_dir)
+    cur = latest_current_rows(spark, data_dir, "department")
     return cur.select(
         "record_id",
         "department",
@@ -242,13 +243,13 @@ def department_weight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records scored by the daily-workflow scorecard."""
-    scored = apply_scorecard(latest_current_rows(spark, data_dir), DAILY_SCORECARD, probability_col="probability")
+    scored = apply_scorecard(latest_current_rows(spark, data_dir, *SCORE_COLUMNS), DAILY_SCORECARD, probability_col="probability")
     return scored.select("record_id", "probability", "risk_tier", "alert_priority")
 
 
 def daily_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per discharge day, High / Medium / Low rows and URGENT alerts under the daily scorecard."""
-    scored = apply_scorecard(latest_current_rows(spark, data_dir), DAILY_SCORECARD, probability_col="probability")
+    scored = apply_scorecard(latest_current_rows(spark, data_dir, *SCORE_COLUMNS, "discharge_date"), DAILY_SCORECARD, probability_col="probability")
     tier = F.col("risk_tier")
     return (
         scored.filter(F.col("discharge_date").isNotNull())
@@ -265,7 +266,7 @@ def daily_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_record_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk records (daily scorecard) first received after their day's morning run."""
-    scored = apply_scorecard(current_rows(spark, data_dir), DAILY_SCORECARD, probability_col="probability")
+    scored = apply_scorecard(current_rows(spark, data_dir, *SCORE_COLUMNS, "facility_id", "discharge_date"), DAILY_SCORECARD, probability_col="probability")
     run_at = morning_run_after("discharge_date", MORNING_RUN_SECONDS_UTC)
     late = scored.filter(
         F.col("discharge_date").isNotNull()
@@ -285,14 +286,14 @@ def late_record_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records scored by the build preset (linear in prior admissions)."""
     scored = apply_scorecard(
-        clean_current_rows(spark, data_dir), BUILD_SCORECARD, probability_col="probability", priority_col=None
+        clean_current_rows(spark, data_dir, *SCORE_COLUMNS), BUILD_SCORECARD, probability_col="probability", priority_col=None
     )
     return scored.select("record_id", "probability", "risk_tier")
 
 
 def build_preset_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts under the build preset, with its own factors and note wording."""
-    scored = apply_scorecard(clean_current_rows(spark, data_dir), BUILD_SCORECARD)
+    scored = apply_scorecard(clean_current_rows(spark, data_dir, *SCORE_COLUMNS), BUILD_SCORECARD)
     high = scored.filter(F.col("risk_tier") == "High")
     noted = add_notes(high, factors=BUILD_FACTORS, template=BUILD_NOTE_TEMPLATE)
     return noted.select(*ALERT_COLUMNS)

@@ -19,13 +19,15 @@ from wardline.operators.quality import validation_report as report_of
 from wardline.operators.sampling import inject_defects as corrupt
 from wardline.operators.sampling import stratified_split as split_rows
 from wardline.operators.scoring import alert_priority, risk_tier
-from wardline.plans.common import ALERT_COLUMNS, clean_current_rows
+from wardline.plans.common import ALERT_COLUMNS, SCORE_COLUMNS, clean_current_rows
 from wardline.plans.quality_jobs import audit_summary
-from wardline.presets import DISCHARGE_RULES, GBT_SETTINGS
+from wardline.presets import DISCHARGE_RULES, GBT_SETTINGS, MODEL_CATEGORY_FEATURES, MODEL_NUMERIC_FEATURES
 from wardline.sources.csv import write_csv
 from wardline.sources.storage import new_run_dir, write_table
 from wardline.sources.tables import read_discharges
 
+MODEL_COLUMNS = (*MODEL_NUMERIC_FEATURES, *MODEL_CATEGORY_FEATURES)
+
 _LOG = logging.getLogger(__name__)
 _SPLITS: dict[tuple, DataFrame] = {}
 
@@ -44,7 +46,7 @@ def split_of(spark: SparkSession, data_dir: str) -> DataFrame:
     key = _key(spark, data_dir)
     if key not in _SPLITS:
         labelled = (
-            clean_current_rows(spark, data_dir)
+            clean_current_rows(spark, data_dir, "readmission_30d")
             .filter(F.col("readmission_30d").isin(0, 1))
             .select("record_id", F.col("readmission_30d").alias("label"))
         )
@@ -56,7 +58,7 @@ def split_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split_of(spark, data_dir).filter(F.col("split") == "train").select("record_id", "label")
-    return clean_current_rows(spark, data_dir).join(train, "record_id")
+    return clean_current_rows(spark, data_dir, *MODEL_COLUMNS).join(train, "record_id")
 
 
 def fitted_model(spark: SparkSession, data_dir: str):
@@ -70,7 +72,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature table in long form, one row per record and feature."""
-    return one_hot_long(clean_current_rows(spark, data_dir))
+    return one_hot_long(clean_current_rows(spark, data_dir, *MODEL_COLUMNS))
 
 
 def gbt_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,7 +91,7 @@ def gbt_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def _scored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fitted_model(spark, data_dir)
-    return positive_probability(model, clean_current_rows(spark, data_dir))
+    return positive_probability(model, clean_current_rows(spark, data_dir, *SCORE_COLUMNS, *MODEL_COLUMNS))
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     test = split_of(spark, data_dir).filter(F.col("split") == "test").select("record_id", "label")
     model = fitted_model(spark, data_dir)
-    rows = clean_current_rows(spark, data_dir).join(test, "record_id")
+    rows = clean_current_rows(spark, data_dir, *MODEL_COLUMNS).join(test, "record_id")
     return positive_probability(model, rows)
 
 
@@ -122,8 +124,10 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_of(spark, data_dir)
     counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     train_rows, test_rows = counts.get("train", 0), counts.get("test", 0)
+    # Written first, so that an input that can't be read fails the job instead of passing for failed training.
+    rows = write_table(_train_rows(spark, data_dir), f"{new_run_dir(spark, 'train_and_evaluate')}/train")
     try:
-        fitted_model(spark, data_dir)
+        fit_model(rows, cache_key=_key(spark, data_dir))
     except Exception:
         _LOG.exception("training failed; the scorecard takes over")
         return spark.createDataFrame(
@@ -167,5 +171,5 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records with seeded, disjoint defects planted at fixed rates, for gate tests."""
-    corrupted = corrupt(clean_current_rows(spark, data_dir), "record_id", seed=42)
+    corrupted = corrupt(clean_current_rows(spark, data_dir, "patient_id"), "record_id", seed=42)
     return corrupted.select("record_id", "patient_id", "readmission_30d", "total_bill_usd", "defect")

@@ -12,18 +12,20 @@
   agrees with a return actually seen in the patient history.
 * ``sender_quality_trend``: per facility and receipt week, how many stored rows fail each
   validation rule, to rank senders for follow-up.
+* ``silent_senders``: periods in which a facility sent nothing, since discharges that never
+  land are neither gated nor alerted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import is_blank, morning_run_after, strip_ws, utc_date
 from wardline.operators.ranking import previous_in_group
 from wardline.operators.quality import validation_report
 from wardline.operators.versions import version_ledger, version_stats
-from wardline.plans.common import clean_current_rows, current_rows, default_alerts, latest_current_rows
+from wardline.plans.common import SCORE_COLUMNS, clean_current_rows, current_rows, default_alerts, latest_current_rows
 from wardline.presets import DISCHARGE_RULES, MORNING_RUN_SECONDS_UTC, SENTINEL_BILL
 from wardline.sources.tables import DISCHARGE_COLUMNS, read_discharges, read_facilities
 
@@ -63,7 +65,7 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility and discharge day: records, records first received after the morning run."""
-    cur = current_rows(spark, data_dir).filter(F.col("discharge_date").isNotNull())
+    cur = current_rows(spark, data_dir, "facility_id", "discharge_date").filter(F.col("discharge_date").isNotNull())
     run_at = morning_run_after("discharge_date", MORNING_RUN_SECONDS_UTC)
     late = F.col("first_received_at") > run_at
     days_late = F.datediff(utc_date("first_received_at"), F.col("discharge_date")) - F.lit(1)
@@ -79,7 +81,7 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship alerts per facility and ISO week (Monday start), with the load per 100 beds."""
-    alerts = default_alerts(clean_current_rows(spark, data_dir)).filter(F.col("discharge_date").isNotNull())
+    alerts = default_alerts(clean_current_rows(spark, data_dir, *SCORE_COLUMNS, "facility_id", "discharge_date")).filter(F.col("discharge_date").isNotNull())
     weekly = alerts.groupBy("facility_id", F.date_trunc("week", "discharge_date").cast("date").alias("week")).agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count_if(F.col("alert_priority") == "URGENT").alias("urgent_alerts"),
@@ -115,6 +117,40 @@ def sender_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility, each longest run of days on which no row was received from it.
+
+    The watch runs from the first to the last day with any receipt (UTC) and covers every facility
+    of the feed and the facility table, so one that never sent is silent throughout.
+    """
+    heard = (
+        read_discharges(spark, data_dir)
+        .select("facility_id", utc_date("received_at").alias("day"))
+        .filter(F.col("facility_id").isNotNull() & F.col("day").isNotNull())
+        .distinct()
+    )
+    names = read_facilities(spark, data_dir).groupBy("facility_id").agg(F.max("facility_name").alias("facility_name"))
+    watched = heard.select("facility_id").union(names.select("facility_id")).filter("facility_id is not null").distinct()
+    # The days just before and after the watch close the gaps at its ends.
+    edges = heard.agg(
+        F.array(
+            F.struct(F.date_sub(F.min("day"), 1).alias("day"), F.lit(False).alias("last")),
+            F.struct(F.date_add(F.max("day"), 1).alias("day"), F.lit(True).alias("last")),
+        ).alias("edges")
+    )
+    days = heard.withColumn("last", F.lit(False)).unionByName(watched.crossJoin(edges).select("facility_id", F.inline("edges")))
+    following = F.lead(F.struct("day", "last")).over(Window.partitionBy("facility_id").orderBy("day"))
+    gaps = days.select("facility_id", "day", following.alias("next")).filter(F.datediff("next.day", "day") > 1)
+    return gaps.join(names, "facility_id", "left").select(
+        "facility_id",
+        "facility_name",
+        F.date_add("day", 1).alias("silent_from"),
+        F.date_sub("next.day", 1).alias("silent_to"),
+        (F.datediff("next.day", "day") - 1).alias("days"),
+        F.col("next.last").alias("ongoing"),
+    )
+
+
 def patient_readmission_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's current discharges in (discharge_date, record_id) order.
 
@@ -122,7 +158,7 @@ def patient_readmission_history(spark: SparkSession, data_dir: str) -> DataFrame
     date are left out. gap_days is this admission minus the previous discharge, and
     returned_within_30d is true when that gap is 0 to 30 days.
     """
-    cur = latest_current_rows(spark, data_dir).filter(~is_blank("patient_id") & F.col("discharge_date").isNotNull())
+    cur = latest_current_rows(spark, data_dir, "patient_id", "facility_id", "admit_date", "discharge_date").filter(~is_blank("patient_id") & F.col("discharge_date").isNotNull())
     keyed = cur.select(
         F.upper(strip_ws("patient_id")).alias("patient_key"),
         "record_id",
@@ -161,7 +197,7 @@ def label_vs_observed_return(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("observed", F.lit(True))
     )
-    labels = latest_current_rows(spark, data_dir).select("record_id", F.col("readmission_30d").alias("label"))
+    labels = latest_current_rows(spark, data_dir, "readmission_30d").select("record_id", F.col("readmission_30d").alias("label"))
     rows = (
         history.select("record_id", "facility_id")
         .join(labels, "record_id")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardline.functions import nan_to_null, round_half_even
 from wardline.operators.metrics import classifier_report
+from wardline.operators.ranking import cumulative_before
 from wardline.operators.scoring import alert_priority, risk_tier, risk_tier_right_closed
 from wardline.operators.versions import latest_rows
-from wardline.plans.common import clean_current_rows, default_scored, latest_current_rows
+from wardline.plans.common import SCORE_COLUMNS, clean_current_rows, default_scored, latest_current_rows
 from wardline.sources.tables import read_risk_scores
 
 
@@ -28,7 +29,7 @@ def latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = latest_current_rows(spark, data_dir).select("record_id", "prev_admissions_12m")
+    current = latest_current_rows(spark, data_dir, "prev_admissions_12m").select("record_id", "prev_admissions_12m")
     scored = latest_score(spark, data_dir).join(current, "record_id")
     prob = round_half_even(nan_to_null("probability"), 4)
     with_tier = scored.withColumn("probability", prob).withColumn("risk_tier", risk_tier(F.col("probability")))
@@ -63,19 +64,45 @@ def tier_boundary_disagreements(spark: SparkSession, data_dir: str) -> DataFrame
     return tiers.filter(F.col("tier_right").isNull() | (F.col("tier_left") != F.col("tier_right")))
 
 
-def model_metrics_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five classifier metrics of each stored model version against current labels."""
-    labels = latest_current_rows(spark, data_dir).select("record_id", F.col("readmission_30d").alias("label"))
-    pairs = latest_score_per_version(spark, data_dir).join(labels, "record_id").filter(
+def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's latest score of each model version, with its current label (0 or 1)."""
+    labels = latest_current_rows(spark, data_dir, "readmission_30d").select("record_id", F.col("readmission_30d").alias("label"))
+    return latest_score_per_version(spark, data_dir).join(labels, "record_id").filter(
         F.col("label").isin(0, 1) & nan_to_null("probability").isNotNull()
     )
+
+
+def alert_cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What alerting from each stored probability on would catch and miss, per model version."""
+    cutoffs = (
+        _labelled_scores(spark, data_dir)
+        .groupBy("model_version", F.col("probability").alias("cutoff"))
+        .agg(F.count("*").alias("pairs"), F.sum("label").alias("positives"))
+    )
+    totals = cutoffs.groupBy("model_version").agg(F.sum("pairs").alias("all_pairs"), F.sum("positives").alias("all_positives"))
+    below = cumulative_before(cutoffs, ["model_version"], "cutoff", ["pairs", "positives"]).join(totals, "model_version")
+    alerts, caught = F.col("all_pairs") - F.col("pairs_before"), F.col("all_positives") - F.col("positives_before")
+    return below.select(
+        "model_version",
+        "cutoff",
+        alerts.alias("alerts"),
+        caught.alias("caught"),
+        F.col("positives_before").alias("missed"),
+        (caught / alerts).alias("precision"),
+        F.coalesce(F.try_divide(caught, F.col("all_positives")), F.lit(0.0)).alias("recall"),
+    )
+
+
+def model_metrics_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five classifier metrics of each stored model version against current labels."""
+    pairs = _labelled_scores(spark, data_dir)
     report = classifier_report(pairs, "label", "probability", group_cols=["model_version"])
     return report.select("model_version", "rows", "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
 def model_vs_scorecard_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulation of default-scorecard tiers against stored-model tiers (clean rows)."""
-    scorecard = default_scored(clean_current_rows(spark, data_dir)).select(
+    scorecard = default_scored(clean_current_rows(spark, data_dir, *SCORE_COLUMNS)).select(
         "record_id", F.col("risk_tier").alias("scorecard_tier")
     )
     model = _model_tiers(spark, data_dir).select("record_id", F.col("risk_tier").alias("model_tier"))
@@ -87,7 +114,7 @@ def model_vs_scorecard_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default scorecard as a classifier: confusion cells, ratios and ROC AUC."""
-    scored = default_scored(clean_current_rows(spark, data_dir)).filter(
+    scored = default_scored(clean_current_rows(spark, data_dir, *SCORE_COLUMNS)).filter(
         F.col("readmission_30d").isin(0, 1) & F.col("readmission_probability").isNotNull()
     )
     return classifier_report(scored, "readmission_30d", "readmission_probability").select(
@@ -102,7 +129,7 @@ def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     (0 or 1) and discharge month; null and NaN probabilities are left out. A growing gap
     between the two rates shows a model drifting out of calibration.
     """
-    current = latest_current_rows(spark, data_dir).select(
+    current = latest_current_rows(spark, data_dir, "readmission_30d", "discharge_date").select(
         "record_id", F.col("readmission_30d").alias("label"), "discharge_date"
     )
     pairs = latest_score_per_version(spark, data_dir).join(current, "record_id").filter(

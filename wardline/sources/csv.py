@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 _CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
 
@@ -34,17 +34,12 @@ def read_csv(
 ) -> DataFrame:
     """Typed read of CSV files with a header; an empty field is missing.
 
-    Columns bind by header name (``enforceSchema`` off), not by position. Extra
-    ``null_tokens`` (such as ``NA``) are also read as missing.
+    Columns bind by header name, not by position; one the header lacks is missing in every row,
+    and others are left out. Files of one folder must agree in their headers, else the read fails.
+    Extra ``null_tokens`` (such as ``NA``) are also read as missing.
     """
-    text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    raw = (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("mode", "PERMISSIVE")
-        .schema(text_schema)
-        .csv(path)
-    )
+    raw = spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false").option("mode", "PERMISSIVE").csv(path)
+    raw = raw.withColumns({f.name: F.lit(None).cast("string") for f in schema.fields if f.name not in raw.columns})
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
