@@ -4,8 +4,8 @@
 step before kept; all but the last return the columns of ``docs``. ``run`` applies them to the
 ``documents`` table, writing every step's result before the next one reads it.
 
-Documents are told apart by ``doc_id``, null being an id like any other. Where several rows have one
-id, a decision about any of them holds for all, and the two steps that remove copies leave one row.
+Rows are told apart by ``doc_id`` and text together, so that ids may be null or shared, as in corpora
+merged from several sources: a decision about one text never touches another.
 """
 
 from __future__ import annotations
@@ -23,34 +23,44 @@ from wardline.sources.tables import table_path
 TOKENIZER = "word_bpe_49k.json"
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``chosen``."""
-    ids = chosen.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def _named(docs: DataFrame, null_ids: int = 1) -> DataFrame:
+    """``docs`` with ``_name``, made of id and text; names sort by id, null ids last or (-1) first."""
+    place = F.when(F.col("doc_id").isNull(), null_ids).otherwise(0)
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    return docs.withColumn("_name", F.struct(place.alias("place"), F.col("doc_id").alias("id"), digest.alias("digest")))
+
+
+def _only(named: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``named`` whose name is in ``chosen``."""
+    return named.join(chosen.select("_name"), "_name", "left_semi")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep; null and empty texts go."""
-    return _only(docs, quality.judge_documents(docs).where("kept"))
+    named = _named(docs)
+    return _only(named, quality.judge_documents(named, "_name").where("kept")).drop("_name")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest id."""
-    copies = exact_copies.exact_copies(docs)
-    return _only(docs, copies.where("doc_id <=> high")).dropDuplicates(["doc_id"])
+    named = _named(docs, null_ids=-1)
+    copies = exact_copies.exact_copies(named, "_name")
+    return _only(named, copies.where("_name = high")).dropDuplicates(["_name"]).drop("_name")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts linked by near-copies, the document with the smallest id."""
-    groups = near_copies.near_copies(docs)
-    return _only(docs, groups.where("doc_id <=> component_id")).dropDuplicates(["doc_id"])
+    named = _named(docs)
+    groups = near_copies.near_copies(named, key="_name")
+    return _only(named, groups.where("_name = component_id")).dropDuplicates(["_name"]).drop("_name")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it: not at all, once or twice."""
-    taken = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").cast("int").alias("_copies"))
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-    return repeated.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    named = _named(docs)
+    taken = mixing.mix_sources(named, "_name").groupBy("_name").agg(F.min("copies").cast("int").alias("_copies"))
+    repeated = named.join(taken, "_name")
+    return repeated.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -81,9 +81,14 @@ class PatriciaTrie:
             stack.extend(node.children.values())
 
 
+def _order(key):
+    """Structs, which arrive as dictionaries, compare field by field."""
+    return tuple(key.values()) if isinstance(key, dict) else key
+
+
 def _pick(choose, *keys):
     known = [k for k in keys if k is not None]
-    return choose(known) if known else None
+    return choose(known, key=_order) if known else None
 
 
 def _join(a: tuple, b: tuple) -> tuple:
@@ -108,7 +113,7 @@ def _own_copies(kind: pa.DataType):
             for rows in text_slices(batch, "text"):
                 for key, text in zip(rows["key"].to_pylist(), _normalised(rows["text"]), strict=True):
                     trie.merge(text, (text, key, key, 1), _join)
-                held += rows["text"].nbytes
+                held += rows.nbytes
                 if held > HELD_BYTES:
                     yield from _rows(trie, kind)
                     trie, held = PatriciaTrie(), 0
