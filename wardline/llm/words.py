@@ -133,3 +133,36 @@ def runs(fingerprints: np.ndarray, length: int) -> np.ndarray:
         total += fingerprints[k : k + room]
     out[:room] = mix(total)
     return out
+
+
+class Letters:
+    """The runs of letters (A to Z, a to z and U+00C0 to U+00FF) of some texts, A to Z lower-cased.
+
+    ``starts`` and ``ends`` are byte positions in ``data``; text ``i`` holds the runs ``bounds[i]``
+    to ``bounds[i + 1]``; ``lengths`` are in code points.
+    """
+
+    def __init__(self, column: pa.Array):
+        self.data, self.offsets = text_buffers(column)
+        self.data = _LOWER[self.data]
+        size = len(self.data)
+        wide = self.data == 0xC3  # the first byte of all code points from U+00C0 to U+00FF
+        inside = np.zeros(size + 2, bool)
+        inside[1:-1] = _LETTER[self.data] | wide
+        inside[2:-1] |= wide[:-1]
+        cut = np.zeros(size + 1, bool)
+        cut[self.offsets] = True
+        self.starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
+        self.ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
+        self.bounds = np.searchsorted(self.starts, self.offsets)
+        before = np.concatenate([np.zeros(1, np.int64), np.cumsum(wide)])
+        self.lengths = self.ends - self.starts - (before[self.ends] - before[self.starts])
+
+    fingerprints = Words.fingerprints
+
+    def take(self, runs: np.ndarray) -> pa.Array:
+        """The text of some runs."""
+        sizes = self.ends[runs] - self.starts[runs]
+        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+        at = np.repeat(self.starts[runs] - ends[:-1], sizes) + np.arange(ends[-1])
+        return pa.Array.from_buffers(pa.large_string(), len(runs), [None, pa.py_buffer(ends), pa.py_buffer(self.data[at])]).cast(pa.string())
