@@ -23,7 +23,7 @@ from wardline.llm.words import Letters, mix, text_slices
 from wardline.sources.storage import new_run_dir, write_table
 
 SYMBOLS = 6
-SLICE_BYTES = 8 << 20
+HELD_WORDS = 1 << 20
 LONG = 32
 _BASE = 0x9E3779B97F4A7C15
 _UP, _DOWN = np.uint64(_BASE), np.uint64(pow(_BASE, -1, 2**64))
@@ -77,12 +77,23 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 def _count(shortest: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def merged() -> list[pa.RecordBatch]:
+            counts = pa.Table.from_batches(held).group_by("word").aggregate([("n", "sum")]) if held else None
+            return counts.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(1 << 16) if held else []
+
         for batch in batches:
-            for rows in text_slices(batch, "text", SLICE_BYTES, 1 << 20):
+            for rows in text_slices(batch, "text"):
                 found = Letters(rows["text"])
                 keep = np.flatnonzero(found.lengths >= shortest)
                 _, once, n = np.unique(found.fingerprints()[keep], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([found.take(keep[once]), pa.array(n)], names=["word", "n"])
+                held.append(pa.RecordBatch.from_arrays([found.take(keep[once]), pa.array(n)], names=["word", "n"]))
+                size += len(once)
+                if size > HELD_WORDS:
+                    yield from merged()
+                    held, size = [], 0
+        yield from merged()
 
     return count
 
