@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import exact_copies, mixing, near_copies, packing, quality, repeated_passages, sharding, token_files, url_rules
+from wardline.llm import exact_copies, language_model, mixing, near_copies, packing, quality, repeated_passages, sharding, token_files, url_rules
 from wardline.sources.storage import new_run_dir
 from wardline.sources.tables import table_path
 
@@ -101,3 +101,11 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages.remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256")
     )
+
+
+def score_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability; a tenth of them is held out of the model's training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    return language_model.score_by_others(_documents(spark, data_dir), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
