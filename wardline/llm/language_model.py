@@ -316,27 +316,34 @@ def score(documents: DataFrame, model: Model, key: str = "doc_id", text: str = "
             yield asked.append_column("sums", pa.array([pack(sums.ravel())] + [None] * (len(asked) - 1), pa.binary()))
 
     def answer(asked: pa.Table) -> pa.Table:
-        shard, out = asked["owner"][0].as_py(), []
+        """What a shard adds to the texts of every slice that asked, for the task that gathers the slice."""
+        shard, logs = asked["owner"][0].as_py(), []
+        ids = [unpack(x, np.int64) for x in asked["rows"].to_pylist()]
         sizes = np.cumsum([int.from_bytes(x[:8], "little") // 8 for x in asked["pairs"].to_pylist()])
         for group in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(sizes // BATCH)) + 1):
             some = asked.take(pa.array(group))
-            pairs, ids = [unpack(x, np.uint64).cumsum(dtype=np.uint64) for x in some["pairs"].to_pylist()], [unpack(x, np.int64) for x in some["rows"].to_pylist()]
-            first = np.cumsum([0, *map(len, ids)])
+            first = np.cumsum([0, *(len(ids[k]) for k in group)])
             text = np.concatenate([unpack(x, np.uint16) + start for x, start in zip(some["text"].to_pylist(), first[:-1], strict=True)])
-            logs = np.bincount(text, log_probabilities(model, shard, np.concatenate(pairs)), first[-1])
-            sums = [np.zeros((4, len(i))) if x is None else unpack(x, np.float64).reshape(4, -1) for x, i in zip(some["sums"].to_pylist(), ids, strict=True)]
-            sums = np.concatenate(sums, axis=1)
-            keep = (np.bincount(text, minlength=first[-1]) > 0) | (sums[0] > 0)
-            out.append(pa.table([np.concatenate(ids)[keep], *sums[:, keep], logs[keep]], names=["row", "copies", "n_tokens", "n_known", "base", "log"]))
-        return pa.concat_tables(out)
+            found = np.bincount(text, log_probabilities(model, shard, _pairs(some)), first[-1])
+            logs += [pack(part) for part in np.split(found, first[1:-1])]
+        home = [int(mix(i.astype(np.uint64).sum(keepdims=True))[0] % np.uint64(model.shards)) for i in ids]
+        return pa.table({"owner": pa.array(home, pa.int32()), "rows": asked["rows"], "logs": logs, "sums": asked["sums"]})
+
+    def gather(answers: pa.Table) -> pa.Table:
+        ids, sums = [unpack(x, np.int64) for x in answers["rows"].to_pylist()], answers["sums"].to_pylist()
+        known = [np.zeros((4, len(i))) if x is None else unpack(x, np.float64).reshape(4, -1) for i, x in zip(ids, sums, strict=True)]
+        row, *totals = _sum_by(np.concatenate(ids), *np.concatenate(known, axis=1), _concat(answers, "logs", np.float64))
+        return pa.table([row, *totals], names=["row", *figures])
 
     figures = ("copies", "n_tokens", "n_known", "base", "log")
     answers = (
         rows.select("row", "text")
         .mapInArrow(ask, "owner int, pairs binary, text binary, rows binary, sums binary")
         .groupBy("owner")
-        .applyInArrow(answer, "row bigint, " + ", ".join(f"{c} double" for c in figures))
-        .groupBy("row")
+        .applyInArrow(answer, "owner int, rows binary, logs binary, sums binary")
+        .groupBy("owner")
+        .applyInArrow(gather, "row bigint, " + ", ".join(f"{c} double" for c in figures))
+        .groupBy("row")  # equal rows may lie in different slices
         .agg(*(F.sum(c).alias(c) for c in figures))
     )
     each = lambda name: F.col(name) / F.col("copies")  # equal rows add up to one answer
