@@ -18,7 +18,8 @@ from wardline.presets import TIER_CUTS, URGENT_MIN_PRIOR, Flag, Scorecard, TierC
 _SCORE_TYPE = DecimalType(20, 6)
 
 
-def _flag_fires(flag: Flag, nulls_as_zero: bool) -> Column:
+def flag_fires(flag: Flag, nulls_as_zero: bool) -> Column:
+    """Whether a scorecard's flag holds for a row; null is no."""
     c = F.col(flag.column)
     if flag.values:
         return F.coalesce(c.isin(list(flag.values)), F.lit(False))
@@ -43,7 +44,7 @@ def exact_score(card: Scorecard) -> Column:
     """The unclipped score as an exact decimal (null when the preset says so)."""
     total = decimal_lit(card.intercept).cast(_SCORE_TYPE)
     for flag in card.flags:
-        total = total + F.when(_flag_fires(flag, card.nulls_as_zero), decimal_lit(flag.weight)).otherwise(
+        total = total + F.when(flag_fires(flag, card.nulls_as_zero), decimal_lit(flag.weight)).otherwise(
             decimal_lit("0")
         )
     for column, coefficient in card.linear:

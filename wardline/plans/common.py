@@ -10,6 +10,8 @@ from wardline.operators.cleaning import clean_rows
 from wardline.operators.scoring import apply_scorecard
 from wardline.operators.versions import current_versions, latest_rows
 from wardline.presets import DEFAULT_SCORECARD
+from wardline.sources.csv import write_csv
+from wardline.sources.storage import new_run_dir, publish, published_place, write_table
 from wardline.sources.tables import DISCHARGE_COLUMNS, read_discharges
 
 ALERT_COLUMNS = (
@@ -71,3 +73,11 @@ def default_alerts(clean: DataFrame) -> DataFrame:
     """High-risk rows of the default scorecard with their coordinator notes."""
     scored = default_scored(clean).filter(F.col("risk_tier") == F.lit("High"))
     return add_notes(scored)
+
+
+def publish_alerts(alerts: DataFrame, data_dir: str, name: str, output_dir: str | None = None) -> DataFrame:
+    """Keep ``alerts`` as a table of this run and publish them as CSV with a header, in one place."""
+    spark = alerts.sparkSession
+    kept = write_table(alerts.select(*ALERT_COLUMNS), f"{new_run_dir(spark, name, output_dir)}/alerts")
+    publish(spark, published_place(spark, data_dir, f"{name}_csv", output_dir), lambda folder: write_csv(kept, folder))
+    return kept

@@ -1,9 +1,8 @@
 """Jobs over the discharge table: versions, cleaning, scorecards, alerts and their reports.
 
 Each job is a function of ``(spark, data_dir)`` that reads the tables in ``data_dir`` and
-returns a DataFrame. Jobs that publish a table also take ``output_dir``; they write into
-a fresh run folder beneath it (by default under the session's shared folder) and return
-the table read back from what they wrote.
+returns a DataFrame. Jobs that publish a result also take ``output_dir``; each has one place
+beneath it (by default under the session's shared folder), which holds the latest edition.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from wardline.plans.common import (
     latest_current_rows,
     default_alerts,
     default_scored,
+    publish_alerts,
 )
 from wardline.presets import (
     BUILD_FACTORS,
@@ -35,8 +35,7 @@ from wardline.presets import (
     DEPARTMENTS,
     MORNING_RUN_SECONDS_UTC,
 )
-from wardline.sources.csv import write_csv
-from wardline.sources.storage import new_run_dir, write_table
+from wardline.sources.storage import new_run_dir, publish, publish_table, published_place, read_published, write_table
 from wardline.sources.tables import DISCHARGE_COLUMNS, read_discharges, read_facilities
 
 CURRENT_COLUMNS = (*DISCHARGE_COLUMNS, "versions", "first_received_at")
@@ -46,17 +45,21 @@ CURRENT_COLUMNS = (*DISCHARGE_COLUMNS, "versions", "first_received_at")
 
 
 def current_discharges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the discharge feed into a current table keyed by record_id and return it.
+    """Upsert the discharge feed into the published current table, keyed by record_id, and return it.
 
-    The whole feed is merged as one batch into an empty table; ``merge_current`` is the
-    same upsert a daily job applies to each new batch (newer receipt wins, re-merging a
-    batch changes nothing).
+    A newer receipt wins, and merging what was merged before changes nothing. The versions seen so
+    far are published with the table, as one edition.
     """
-    feed = read_discharges(spark, data_dir)
-    current, ledger = merge_current(None, None, feed)
-    run = new_run_dir(spark, "current_discharges", output_dir)
-    write_table(ledger, f"{run}/ledger")
-    return write_table(current.select(*CURRENT_COLUMNS), f"{run}/current")
+    place = published_place(spark, data_dir, "current_discharges", output_dir)
+    earlier = [read_published(spark, f"{place}/{part}") for part in ("current", "ledger")]
+    current, ledger = merge_current(*earlier, read_discharges(spark, data_dir))
+
+    def write(folder: str) -> None:
+        ledger.write.parquet(f"{folder}/ledger")
+        current.select(*CURRENT_COLUMNS).write.parquet(f"{folder}/current")
+
+    publish(spark, place, write)
+    return spark.read.parquet(f"{place}/current")
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -76,8 +79,7 @@ def clean_discharges(spark: SparkSession, data_dir: str, output_dir: str | None
             F.col("record_id").asc(),
         ],
     ).select("position", *DISCHARGE_COLUMNS)
-    run = new_run_dir(spark, "clean_discharges", output_dir)
-    return write_table(ranked, f"{run}/clean")
+    return publish_table(ranked, published_place(spark, data_dir, "clean_discharges", output_dir))
 
 
 def first_clean_rows(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
@@ -121,8 +123,7 @@ def scored_discharges(spark: SparkSession, data_dir: str, output_dir: str | None
     scored = default_scored(clean_current_rows(spark, data_dir, *SCORE_COLUMNS)).select(
         "record_id", "patient_id", "department", "readmission_probability", "risk_tier", "alert_priority"
     )
-    run = new_run_dir(spark, "scored_discharges", output_dir)
-    return write_table(scored, f"{run}/scored")
+    return publish_table(scored, published_place(spark, data_dir, "scored_discharges", output_dir))
 
 
 def high_risk_alerts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +134,10 @@ def high_risk_alerts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flagship: High-risk clean current discharges with priority and coordinator note.
 
-    One scan of the feed, one shuffle (the version merge), then a fused projection. The
-    alerts are written as a table and as CSV with a header.
+    One scan of the feed, one shuffle (the version merge), then a fused projection. The alerts are
+    kept as a table of this run and published as CSV with a header.
     """
-    run = new_run_dir(spark, "high_risk_alerts", output_dir)
-    alerts = write_table(high_risk_alerts_frame(spark, data_dir), f"{run}/alerts")
-    write_csv(alerts, f"{run}/alerts_csv")
-    return alerts
+    return publish_alerts(high_risk_alerts_frame(spark, data_dir), data_dir, "high_risk_alerts", output_dir)
 
 
 def intervention_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,9 @@ from wardline.operators.quality import validation_report as report_of
 from wardline.operators.sampling import inject_defects as corrupt
 from wardline.operators.sampling import stratified_split as split_rows
 from wardline.operators.scoring import alert_priority, risk_tier
-from wardline.plans.common import ALERT_COLUMNS, SCORE_COLUMNS, clean_current_rows
+from wardline.plans.common import SCORE_COLUMNS, clean_current_rows, publish_alerts
 from wardline.plans.quality_jobs import audit_summary
 from wardline.presets import DISCHARGE_RULES, GBT_SETTINGS, MODEL_CATEGORY_FEATURES, MODEL_NUMERIC_FEATURES
-from wardline.sources.csv import write_csv
 from wardline.sources.storage import new_run_dir, write_table
 from wardline.sources.tables import read_discharges
 
@@ -163,10 +162,8 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     tiered = scored.withColumn("risk_tier", risk_tier(F.col("readmission_probability"))).withColumn(
         "alert_priority", alert_priority(F.col("risk_tier"))
     )
-    alerts = add_notes(tiered.filter(F.col("risk_tier") == "High")).select(*ALERT_COLUMNS)
-    written = write_table(alerts, f"{run}/alerts")
-    write_csv(written, f"{run}/alerts_csv")
-    return written
+    alerts = add_notes(tiered.filter(F.col("risk_tier") == "High"))
+    return publish_alerts(alerts, data_dir, "end_to_end_run", output_dir)
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import nan_to_null, round_half_even
 from wardline.operators.metrics import classifier_report
 from wardline.operators.ranking import cumulative_before
-from wardline.operators.scoring import alert_priority, risk_tier, risk_tier_right_closed
+from wardline.operators.regression import fit_logistic
+from wardline.operators.scoring import alert_priority, flag_fires, risk_tier, risk_tier_right_closed
 from wardline.operators.versions import latest_rows
 from wardline.plans.common import SCORE_COLUMNS, clean_current_rows, default_scored, latest_current_rows
+from wardline.presets import DEFAULT_SCORECARD, TIER_CUTS
 from wardline.sources.tables import read_risk_scores
 
 
+def usable_score() -> Column:
+    """Whether a stored score is a probability (null and NaN are none)."""
+    return F.col("probability").between(0, 1) & ~F.isnan("probability")
+
+
 def latest_score_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each record and model version, the score with the latest scored_at."""
     return latest_rows(read_risk_scores(spark, data_dir), ["record_id", "model_version"], "scored_at")
 
 
-def latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each record, its latest score over all versions (ties: larger version text)."""
+def latest_score(spark: SparkSession, data_dir: str, usable_only: bool = False) -> DataFrame:
+    """For each record, its latest (usable) score over all versions (ties: larger version text)."""
     scores = read_risk_scores(spark, data_dir)
-    latest = scores.groupBy("record_id").agg(
+    latest = (scores.where(usable_score()) if usable_only else scores).groupBy("record_id").agg(
         F.max(F.struct("scored_at", "model_version", "probability")).alias("_s")
     )
     return latest.select("record_id", "_s.model_version", "_s.probability", "_s.scored_at")
@@ -64,9 +75,9 @@ def tier_boundary_disagreements(spark: SparkSession, data_dir: str) -> DataFrame
     return tiers.filter(F.col("tier_right").isNull() | (F.col("tier_left") != F.col("tier_right")))
 
 
-def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's latest score of each model version, with its current label (0 or 1)."""
-    labels = latest_current_rows(spark, data_dir, "readmission_30d").select("record_id", F.col("readmission_30d").alias("label"))
+def _labelled_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each record's latest score of each model version, with its current label (0 or 1) and named columns."""
+    labels = latest_current_rows(spark, data_dir, "readmission_30d", *columns).select("record_id", F.col("readmission_30d").alias("label"), *columns)
     return latest_score_per_version(spark, data_dir).join(labels, "record_id").filter(
         F.col("label").isin(0, 1) & nan_to_null("probability").isNotNull()
     )
@@ -141,3 +152,71 @@ def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("label").alias("observed_rate"),
     )
     return monthly.withColumn("calibration_gap", F.col("mean_probability") - F.col("observed_rate"))
+
+
+def refit_scorecard(spark: SparkSession, data_dir: str, penalty: float = 0.005) -> DataFrame:
+    """The default scorecard's terms with the odds ratios that observed readmissions give them.
+
+    Terms hold or not, so that all rows come down to a few hundred patterns, which the fit works on.
+    """
+    card = DEFAULT_SCORECARD
+    flags = {f.column: (f.weight, flag_fires(f, card.nulls_as_zero)) for f in card.flags}
+    departments = {name: (weight, F.coalesce(F.col(card.department_column) == name, F.lit(False))) for name, weight in card.department_weights}
+    terms = flags | departments
+    rows = clean_current_rows(spark, data_dir, *SCORE_COLUMNS).where(F.col("readmission_30d").isin(0, 1))
+    held = F.array(*(holds.cast("int") for _, holds in terms.values()))
+    patterns = rows.groupBy(held.alias("held"), F.col("readmission_30d").alias("label")).count().collect()  # a few for each term
+    x = np.array([p["held"] for p in patterns], float).reshape(-1, len(terms))
+    labels, counts = (np.array([p[c] for p in patterns], float) for c in ("label", "count"))
+    fitted = np.exp(fit_logistic(x, labels, counts, penalty)).tolist() if len(set(labels)) == 2 else [None] * (len(terms) + 1)
+    weights = [card.intercept, *(weight for weight, _ in terms.values())]
+    records = [counts.sum(), *(counts @ x)]
+    found = [(t, float(w), o, int(n)) for t, w, o, n in zip(["intercept", *terms], weights, fitted, records, strict=True)]
+    return spark.createDataFrame(found, "term string, set_weight double, odds_ratio double, records bigint")
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores corrected to the readmission rates observed at each score, and the tiers of both.
+
+    Each model version has one curve that never falls, fitted to all its labelled scores.
+    """
+    current = latest_current_rows(spark, data_dir, "record_id").select("record_id")
+    scores = latest_score(spark, data_dir, usable_only=True).join(current, "record_id").select("record_id", "model_version", "probability")
+    labels = latest_current_rows(spark, data_dir, "readmission_30d").select("record_id", F.col("readmission_30d").cast("double").alias("label"))
+    usable = latest_rows(read_risk_scores(spark, data_dir).where(usable_score()), ["record_id", "model_version"], "scored_at")
+    pairs = (
+        usable.join(labels.where(F.col("label").isin(0, 1)), "record_id")
+        .groupBy("model_version", "probability")
+        .agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    )
+    versions = [r[0] for r in pairs.select("model_version").distinct().collect()]  # as many as there were models
+    fit = IsotonicRegression(featuresCol="probability", labelCol="label", weightCol="weight", predictionCol="calibrated").fit
+    corrected = scores.where(~F.col("model_version").isin(versions)).withColumn("calibrated", F.lit(None).cast("double"))
+    for version in versions:
+        of_version = F.col("model_version") == version
+        corrected = corrected.union(fit(pairs.where(of_version)).transform(scores.where(of_version)))
+    tier = lambda column: risk_tier(round_half_even(column, 4))
+    return corrected.withColumns({"risk_tier": tier("probability"), "calibrated_tier": tier("calibrated")})
+
+
+def recall_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of the stored scores in every group of readmitted patients, against the version's own."""
+    names = ("department", "discharge_disposition", "insurance_type", "age_group")
+    returned = _labelled_scores(spark, data_dir, *names[:3], "age").where("label = 1")
+    missed = F.count_if(round_half_even("probability", 4) < float(TIER_CUTS.high))
+    cells = (
+        returned.withColumn("age_group", F.when(F.col("age") >= 75, "75+").when(F.col("age") < 75, "under 75"))
+        .groupBy("model_version", *names)
+        .agg(F.count("*").alias("returned"), missed.alias("missed"))
+    )
+    choices = [c for n in range(1, len(names) + 1) for c in combinations(names, n)]
+    as_chosen = [
+        F.struct(F.lit("+".join(c)).alias("grouped_by"), *((F.col(n) if n in c else F.lit(None).cast("string")).alias(n) for n in names)) for c in choices
+    ]
+    sums = F.sum("returned").alias("returned"), F.sum("missed").alias("missed")
+    groups = cells.select("model_version", "returned", "missed", F.inline(F.array(*as_chosen))).groupBy("model_version", "grouped_by", *names).agg(*sums)
+    recall = lambda: 1 - F.col("missed") / F.col("returned")
+    overall = cells.groupBy("model_version").agg(*sums).select("model_version", recall().alias("overall"))
+    return groups.withColumn("recall", recall()).join(overall, "model_version").select(
+        "model_version", "grouped_by", *names, "returned", "missed", "recall", (F.col("recall") - F.col("overall")).alias("gap")
+    )

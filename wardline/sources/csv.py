@@ -1,52 +1,80 @@
-"""CSV scan and sink with the quoting a spreadsheet user expects.
+"""CSV files with a header that give back every text as it was written.
 
-Spark's CSV defaults differ from the usual spreadsheet dialect: quotes inside a quoted
-field are escaped with a backslash and empty text is written as ``""``. These helpers
-use RFC 4180 quoting (a doubled quote) and write empty text as an empty field, so a
-note with commas and quotes survives a round trip.
+Quoting follows RFC 4180: fields with commas, quotes or line breaks are quoted, quotes are doubled.
+White space at the ends of a text stays. A missing value is an empty field, an empty text a quoted
+one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+_FORMAT = {"escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_EMPTY = "\x01"  # how the reader tells an empty text from a missing value
+EXTRA_COLUMNS = 20
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, replacing the folder's contents."""
-    (
-        df.write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .csv(path)
-    )
+    """Write ``df`` as CSV with a header into the new folder ``path``."""
+    times = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    df.write.options(**_FORMAT, header="true", timestampFormat=times).csv(path)
+
 
+def _bind(names: list[str], width: int):
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Columns by the header of their own file, which is the first row of every file."""
+        file, place = None, {}
+        for batch in batches:
+            files = batch["file"].to_pylist()
+            starts = [k for k in range(len(files)) if files[k] != (files[k - 1] if k else file)]
+            cuts = sorted({0, *starts, len(files)})
+            for first, last in pairwise(cuts):
+                if first in starts:
+                    file = files[first]
+                    header = [(batch.column(k)[first].as_py() or "").strip().removeprefix("\ufeff") for k in range(width)]
+                    if header[-1]:
+                        raise ValueError(f"{file} has more than {width - 1} columns")
+                    place = {name: k for k, name in reversed(list(enumerate(header)))}
+                    first += 1
+                rows = batch.slice(first, last - first)
+                columns = [rows.column(place[n]) if n in place else pa.nulls(len(rows), pa.string()) for n in names]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    null_tokens: tuple[str, ...] = (),
-) -> DataFrame:
-    """Typed read of CSV files with a header; an empty field is missing.
+    return bind
 
-    Columns bind by header name, not by position; one the header lacks is missing in every row,
-    and others are left out. Files of one folder must agree in their headers, else the read fails.
-    Extra ``null_tokens`` (such as ``NA``) are also read as missing.
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Typed read of one CSV file or a folder of them, each with its own header.
+
+    Columns bind by the header names of the file they are in, so files may order them differently.
+    One that a file lacks is missing in its rows; others are left out (a file may have up to
+    ``EXTRA_COLUMNS`` of these). Of equal names the first counts. A value that does not parse is
+    missing, as are ``null_tokens`` (such as ``NA``). Texts may hold line breaks, so a file is read by one task: split large
+    exports into several files, as ``write_csv`` does.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false").option("mode", "PERMISSIVE").csv(path)
-    raw = raw.withColumns({f.name: F.lit(None).cast("string") for f in schema.fields if f.name not in raw.columns})
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
+    width = len(schema) + EXTRA_COLUMNS + 1
+    raw = (
+        spark.read.options(**_FORMAT, header="false", multiLine="true", recursiveFileLookup="true", emptyValue=_EMPTY, maxCharsPerColumn="-1")
+        .schema(", ".join(f"c{k} string" for k in range(width)))
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("file"))
+    )
+    names = schema.names
+    texts = raw.mapInArrow(_bind(names, width), ", ".join(f"`{n}` string" for n in names))
+    columns = []
+    for field in schema.fields:
+        value = F.col(f"`{field.name}`")
         if null_tokens:
-            c = F.when(~c.isin(list(null_tokens)), c)
-        c = F.nullif(c, F.lit(""))
-        if not isinstance(f.dataType, StringType):
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+            value = F.when(~value.isin(list(null_tokens)), value)
+        if isinstance(field.dataType, StringType):
+            value = F.when(value == _EMPTY, "").otherwise(value)
+        else:
+            value = value.try_cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return texts.select(*columns)

@@ -1,18 +1,21 @@
 """Where jobs write their tables, and the shared folder used to cut lineage.
 
-On a cluster the shared folder is the one the cluster names in ``spark.checkpoint.dir``.
-Jobs read that setting from the session; only when it is unset (a laptop or a test) do
-they fall back to a folder under the session's warehouse directory and register it as
-the checkpoint directory.
-
-Every job run writes into a fresh run folder, so an overwrite never touches a table
-made by anyone else.
+On a cluster the shared folder is the one the cluster names in ``spark.checkpoint.dir``. Jobs read
+that setting from the session. In local mode it may be unset (a laptop or a test); then each
+application has its own folder under the session's warehouse directory.
+
+Job runs write into fresh run folders. What others rely on is published: each kind of result has
+one place, which always holds one whole edition. A new edition is written beside it and then takes
+its place; the earlier one moves to ``<place>.earlier`` and stays there for whoever keeps the
+storage in order, since no job deletes files that it did not make.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
-    fallback = f"{warehouse}/_wardline_shared"
+    fallback = f"{warehouse}/_wardline_shared/{sc.applicationId}"
     sc.setCheckpointDir(f"{fallback}/checkpoints")
     return fallback
 
@@ -60,6 +65,48 @@ def new_run_dir(spark: SparkSession, job: str, output_dir: str | None = None) ->
     return f"{root}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def published_place(spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None) -> str:
+    """The one place of a published result: in ``output_dir``, or in a folder for each data folder."""
+    data = data_dir.rstrip("/")
+    root = output_dir or f"{output_root(spark)}/published/{data.rsplit('/', 1)[-1]}-{zlib.crc32(data.encode()):08x}"
+    return f"{root.rstrip('/')}/{name}"
+
+
+def publish(spark: SparkSession, place: str, write: Callable[[str], object]) -> None:
+    """Let ``write(folder)`` write a new edition and put it in ``place``.
+
+    If writing fails, the earlier edition stays where it is; if the last step fails, it comes back.
+    """
+    edition = uuid.uuid4().hex
+    staged = f"{place}.staged/{edition}"
+    write(staged)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(place).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    earlier = path(f"{place}.earlier/{edition}")
+    replaces = files.exists(path(place))
+    if replaces:
+        files.mkdirs(earlier.getParent())
+        if not files.rename(path(place), earlier):
+            raise OSError(f"{place} could not be replaced")
+    if not files.rename(path(staged), path(place)):
+        if replaces:
+            files.rename(earlier, path(place))
+        raise OSError(f"{staged} could not be published")
+
+
+def publish_table(df: DataFrame, place: str) -> DataFrame:
+    """Publish ``df`` as Parquet and return it as read back from ``place``."""
+    publish(df.sparkSession, place, df.write.parquet)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
+
+
+def read_published(spark: SparkSession, place: str) -> DataFrame | None:
+    """The published table, or nothing if there is none yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place)
+    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return spark.read.parquet(place) if exists else None
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing the folder, and return the table read back.
 
