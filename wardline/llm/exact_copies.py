@@ -24,6 +24,7 @@ from wardline.llm.words import text_slices
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HELD_BYTES = 32 << 20
+BRANCH_BYTES = 3  # of the content hash; the more branches, the less of one text length is held at once
 
 
 class _Node:
@@ -126,7 +127,7 @@ def _rows(trie: PatriciaTrie, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     found = list(trie.values())
     for first in range(0, len(found), 1000):
         texts, low, high, n = zip(*found[first : first + 1000], strict=True)
-        branch = [hashlib.sha256(t).digest()[0] for t in texts]
+        branch = [int.from_bytes(hashlib.sha256(t).digest()[:BRANCH_BYTES]) for t in texts]
         yield pa.RecordBatch.from_arrays(
             [pa.array(map(len, texts), pa.int64()), pa.array(branch, pa.int32()), pa.array(texts, pa.binary()), pa.array(low, kind), pa.array(high, kind), pa.array(n, pa.int64())],
             names=["n_bytes", "branch", "text", "low", "high", "n"],

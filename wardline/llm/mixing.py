@@ -7,8 +7,8 @@ convex dual problem, found by Newton steps. Rates depend on a document's source
 the steps run on one row for each pair of these; a source never has more such rows than its longest
 document has words.
 
-Rates become whole copies from the longest documents to the shortest; what one length misses, the
-next ones make up.
+Rates become whole copies from the longest documents to the shortest; what one length gets too much
+or too little, the next ones make up.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
         .withColumn("_caps", F.sum("_cap").over(so_far))
         .withColumn("_rest", F.sum("_weight").over(total) - F.sum("_weight").over(so_far))
         .withColumn("_full", F.col("_caps") + F.col("_limit") * F.col("_rest") <= F.col("_all"))
-        .withColumn("_level", (F.col("_all") - _sum_if("_full", "_cap", total)) / _sum_if("not _full", "_weight", total))
+        .withColumn("_level", F.try_divide(F.col("_all") - _sum_if("_full", "_cap", total), _sum_if("not _full", "_weight", total)))
     )
     return dealt.select(
         "source",
@@ -62,13 +62,13 @@ def tilted_rates(cells: DataFrame, most: float) -> DataFrame:
     source = Window.partitionBy("source_key")
     length = F.col("_length")
     words = F.col("n") * F.col("size")
-    mean = F.sum(words * F.col("size")).over(source) / F.col("source_size")
+    mean = F.try_divide(F.sum(words * F.col("size")).over(source), F.col("source_size"))  # null in a source without words
     cells = (
         cells.withColumn("_mean", mean)
-        .withColumn("_length", F.col("size") / F.col("_mean"))
+        .withColumn("_length", F.try_divide("size", "_mean"))
         .withColumn("_low", F.lit(-1e6))
         .withColumn("_high", F.lit(1e6))
-        .withColumn("_tilt", F.log(F.col("target") / F.col("source_size")))
+        .withColumn("_tilt", F.log(F.try_divide("target", "source_size")))
     )
     for _ in range(NEWTON_STEPS):
         grown = F.exp(F.least(F.col("_tilt") * length, F.lit(700.0)))
@@ -95,22 +95,18 @@ def tilted_rates(cells: DataFrame, most: float) -> DataFrame:
 
 
 def whole_copies(cells: DataFrame, most: int) -> DataFrame:
-    """``copies`` of all documents of one source and length together, from their ``rate``."""
-    taken = """aggregate(
-        lengths,
-        struct(0.0D as missed, cast(array() as array<bigint>) as copies),
-        (done, x) -> transform(array(
-            least(greatest(round(if(x.size = 0, x.n, x.n * x.rate + done.missed / x.size)), 0), {most} * x.n)
-        ), c -> struct(
-            done.missed + (x.n * x.rate - c) * x.size as missed,
-            array_append(done.copies, cast(c as bigint)) as copies
-        ))[0],
-        done -> done.copies)""".format(most=int(most))
-    lists = cells.groupBy("source_key").agg(
-        F.sort_array(F.collect_list(F.struct("size", "n", "rate", "source_size", "target")), asc=False).alias("lengths")
-    )
-    return lists.select("source_key", F.inline(F.arrays_zip("lengths", F.expr(taken).alias("copies")))).select(
-        "source_key", "lengths.*", "copies"
+    """``copies`` of all documents of one source and length together, from their ``rate``.
+
+    Running sums of the rates are rounded and their differences taken, so that a source misses its
+    target by half its longest document at most. Documents without words are taken once.
+    """
+    longest_first = Window.partitionBy("source_key").orderBy(F.col("size").desc())
+    wanted = F.when(F.col("size") > 0, F.col("n") * F.col("rate")).otherwise(0.0)
+    so_far = F.sum(wanted).over(longest_first)
+    copies = F.round("_so_far") - F.round(F.coalesce(F.lag("_so_far").over(longest_first), F.lit(0.0)))
+    return cells.withColumn("_so_far", so_far).select(
+        "source_key", "size", "n", "source_size", "target",
+        F.when(F.col("size") == 0, F.col("n")).otherwise(F.least(copies, most * F.col("n"))).cast("long").alias("copies"),
     )
 
 

@@ -35,6 +35,7 @@ SHINGLE = 5
 GROUPS = 256
 LEAF = 32
 BLOCK = 2048
+SPREAD = 16
 HASH_BITS = 52
 CELL_BITS = 20
 _LOW = np.uint64((1 << HASH_BITS) - 1)
@@ -151,12 +152,16 @@ def _shared_runs(similarity: Fraction):
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as compressed bytes, so that they take less room on their way."""
+    """One text for each set in a slice, as compressed bytes, so that copies and texts take less room."""
     codec = pa.Codec("zstd")
     for batch in batches:
-        texts = [t.encode() for t in pc.fill_null(batch["text"], "").to_pylist()]
-        packed = pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["key"], packed, pa.array(map(len, texts), pa.int32())], names=["key", "packed", "n_bytes"])
+        for rows in text_slices(batch, "text"):
+            found = Shingles(rows["text"])
+            sets, once = np.unique(found.set_ids(), return_index=True)
+            sets, once = sets[found.sizes[once] > 0], once[found.sizes[once] > 0]
+            texts = [t.encode() for t in rows["text"].take(pa.array(once)).to_pylist()]
+            packed = pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(sets), packed, pa.array(map(len, texts), pa.int32())], names=["set_id", "packed", "n_bytes"])
 
 
 def _unpack(packed: pa.Array, n_bytes: pa.Array) -> pa.Array:
@@ -190,18 +195,37 @@ def may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return np.minimum(a, b).sum(1, dtype=np.int64) * total >= (size_a + size_b) * top
 
 
+class CountTree:
+    """An R-tree over count vectors sorted by size: each node has the upper corner and least size below it."""
+
+    def __init__(self, vectors: np.ndarray, sizes: np.ndarray):
+        self.levels = [(vectors, sizes)]
+        while len(self.levels[-1][1]) > LEAF:
+            corners, least = self.levels[-1]
+            first = np.arange(0, len(least), LEAF)
+            self.levels.append((np.maximum.reduceat(corners, first), least[first]))
+
+    def partners(self, k: int, similarity: Fraction) -> np.ndarray:
+        """Rows behind row ``k`` that may link with it, found from the root down."""
+        vectors, sizes = self.levels[0]
+        nodes = np.arange(len(self.levels[-1][1]))
+        for height in reversed(range(len(self.levels))):
+            corners, least = self.levels[height]
+            nodes = nodes[(nodes < len(least)) & ((nodes + 1) * LEAF**height > k + 1)]
+            nodes = nodes[least[nodes] * similarity.numerator <= sizes[k] * similarity.denominator]
+            nodes = nodes[may_link(corners[nodes], vectors[k], least[nodes], sizes[k], similarity)]
+            if height:
+                nodes = (nodes[:, None] * LEAF + np.arange(LEAF)).ravel()
+        return nodes
+
+
 def tree_join(vectors: np.ndarray, sizes: np.ndarray, component: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of points in different components that may link, as row numbers; rows come by size."""
-    first = np.arange(0, len(sizes), LEAF)
-    corner, least = np.maximum.reduceat(vectors, first), sizes[first]
+    tree = CountTree(vectors, sizes)
     left, right = [], []
     for k in range(len(sizes)):
-        near = np.flatnonzero((first + LEAF > k + 1) & (least * similarity.numerator <= sizes[k] * similarity.denominator))
-        near = near[may_link(corner[near], vectors[k], least[near], sizes[k], similarity)]
-        rows = (first[near][:, None] + np.arange(LEAF)).ravel()
-        rows = rows[(rows > k) & (rows < len(sizes))]
+        rows = tree.partners(k, similarity)
         rows = rows[component[rows] != component[k]]
-        rows = rows[may_link(vectors[rows], vectors[k], sizes[rows], sizes[k], similarity)]
         left.append(np.full(len(rows), k))
         right.append(rows)
     return np.concatenate(left), np.concatenate(right)
@@ -285,11 +309,10 @@ def _with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 width = max(64, 1 << (int(last - first) // 8).bit_length())
                 counts = np.bincount((found.values[first:last] % np.uint64(width)).astype(np.int64), minlength=width)
                 wide.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
-            same = pa.array(found.set_ids() == rows["set_id"].to_numpy())  # else another text of an equal key
             yield pa.RecordBatch.from_arrays(
                 [*(rows[c] for c in ("set_id", "size", "packed", "n_bytes")), vectors, pa.array(wide, pa.binary())],
                 names=["set_id", "size", "packed", "n_bytes", "vector", "wide"],
-            ).filter(same)
+            )
 
 
 def near_copies(documents: DataFrame, similarity: Fraction = Fraction(4, 5), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -297,7 +320,8 @@ def near_copies(documents: DataFrame, similarity: Fraction = Fraction(4, 5), key
 
     A text's set holds its distinct runs of five words, A to Z lower-cased; a shorter text's only
     run is the whole. Null and wordless texts have an empty set and link with nothing, not even
-    each other. Rows with equal keys are compared like any others. Other columns are left out. An
+    each other. Rows with equal or null keys are compared like any others; a null key is never the
+    smallest one unless a component has no other. Other columns are left out. An
     empty table gives an empty result.
     """
     spark = documents.sparkSession
@@ -311,10 +335,12 @@ def near_copies(documents: DataFrame, similarity: Fraction = Fraction(4, 5), key
     rare = rows.mapInArrow(_rare_runs(_ranks(survey), similarity, 4 * partitions), "owner int, runs binary, sets binary, sizes binary")
     shared = write_table(rare.groupBy("owner").applyInArrow(_shared_runs(similarity), "run bigint, set_id bigint"), f"{folder}/shared")
     typical = shared.groupBy("set_id").agg(F.count("*").alias("n_shared"))
-    candidates = typical.join(sets.groupBy("set_id").agg(F.min("key").alias("key"), F.first("size").alias("size")), "set_id")
+    candidates = typical.join(sets.groupBy("set_id").agg(F.first("size").alias("size")), "set_id")
     texts = write_table(
-        rows.mapInArrow(_pack, f"key {kind}, packed binary, n_bytes int")
-        .join(candidates.select("key", "set_id", "size"), "key")
+        rows.select("text")
+        .mapInArrow(_pack, "set_id bigint, packed binary, n_bytes int")
+        .join(candidates.select("set_id", "size"), "set_id")
+        .dropDuplicates(["set_id"])
         .select("set_id", "size", "packed", "n_bytes")
         .mapInArrow(_with_vectors, "set_id bigint, size bigint, packed binary, n_bytes int, vector binary, wide binary"),
         f"{folder}/texts",
@@ -358,8 +384,15 @@ def near_copies(documents: DataFrame, similarity: Fraction = Fraction(4, 5), key
     more = write_table(linked(trees), f"{folder}/links")
     labels = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
 
-    member = sets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = member.where("size > 0").groupBy("component").agg(F.min("key").alias("component_id"))
-    return member.join(smallest, "component", "left").select(
+    # The smallest key of a component goes to its sets in SPREAD parts, and from there to their documents.
+    part = F.pmod(F.xxhash64("set_id"), F.lit(SPREAD)).cast("int")
+    lowest = sets.where("size > 0").groupBy("set_id").agg(F.min("key").alias("low"))
+    linked_sets = labels.join(lowest, "set_id").withColumn("part", part)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    smallest = linked_sets.groupBy("component").agg(F.min("low").alias("component_id")).select("component", "component_id", parts)
+    named = lowest.join(linked_sets.join(smallest, ["component", "part"]).select("set_id", "component_id"), "set_id", "left").select(
+        "set_id", F.coalesce("component_id", "low").alias("component_id")
+    )
+    return sets.join(named, "set_id", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id")
     )

@@ -32,9 +32,9 @@ def _exact(gap: int, left: np.ndarray) -> list[int]:
     pair = _pair(gap, left)
     if pair:
         return pair
-    for longest in np.flatnonzero(left[:gap])[::-1][:64]:
-        if 3 * longest < gap:
-            break
+    some = (left[:gap] > 0).astype(np.int32)
+    sums = np.convolve(some, some)[:gap]  # how many pairs add up to each length
+    for longest in np.flatnonzero(some[1:] * sums[:0:-1])[::-1] + 1:
         left[longest] -= 1
         rest = _pair(gap - int(longest), left)
         left[longest] += 1

@@ -16,40 +16,55 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.sources.storage import new_run_dir, write_table
+
 BITS_PER_KEY = 10
 HASHES = 4
-MOST_BITS = 1 << 24
+LEAST_BITS = 1 << 20  # few rules get a filter that is nearly always right, so that later levels stay small
+MOST_BITS = 1 << 24  # longer lists are split over several filters by hash
 
 
 def _bits(key: Column, level: int, size: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(k)), F.lit(size)) for k in range(HASHES)]
 
 
-def _known(filter_: tuple[int, int, str], key: Column) -> Column:
-    """Whether one filter reports a key. ``filter_``: level, size in bits, 64-bit words as JSON."""
-    level, size, words = filter_
-    data = F.from_json(F.lit(words), "array<bigint>")
-    found = F.lit(True)
-    for bit in _bits(key, level, size):
-        found = found & (F.getbit(F.get(data, F.floor(bit / 64).cast("int")), F.pmod(bit, F.lit(64)).cast("int")) == 1)
-    return found
+Filter = tuple[int, int, list[str]]  # level, size in bits, and for each part its 64-bit words as JSON
+
+
+def _part(key: Column, level: int, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(level), F.lit("part")), F.lit(parts)).cast("int")
+
+
+def _known(filter_: Filter, key: Column) -> Column:
+    """Whether one level reports a key."""
+    level, size, parts = filter_
+    answer = F.lit(False)
+    for number, words in enumerate(parts):
+        data = F.from_json(F.lit(words), "array<bigint>")
+        found = F.lit(True)
+        for bit in _bits(key, level, size):
+            found = found & (F.getbit(F.get(data, F.floor(bit / 64).cast("int")), F.pmod(bit, F.lit(64)).cast("int")) == 1)
+        answer = found if len(parts) == 1 else F.when(_part(key, level, len(parts)) == number, found).otherwise(answer)
+    return answer
 
 
-def _filter(keys: DataFrame, level: int, n: int) -> tuple[int, int, str]:
-    size = 64 * max(1, math.ceil(n * BITS_PER_KEY / 64))
-    if size > MOST_BITS:
-        raise ValueError(f"{n} keys need a filter of {size} bits; the bound is {MOST_BITS}")
-    bits = keys.select(F.explode(F.array(*_bits(F.col("key"), level, size))).alias("bit"))
-    words = bits.groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word")).agg(
+def _filter(keys: DataFrame, level: int, n: int) -> Filter:
+    parts = math.ceil(n * BITS_PER_KEY / MOST_BITS)
+    size = min(MOST_BITS, max(LEAST_BITS, 64 * math.ceil(n * BITS_PER_KEY / parts / 64)))
+    bits = keys.select(_part(F.col("key"), level, parts).alias("part"), F.explode(F.array(*_bits(F.col("key"), level, size))).alias("bit"))
+    words = bits.groupBy("part", F.floor(F.col("bit") / 64).cast("int").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(pmod(bit, 64) as int)))").alias("value")
     )
-    data = [0] * (size // 64)
-    for word, value in words.collect():  # at most MOST_BITS / 64 rows
-        data[word] = value
-    return level, size, json.dumps(data)
+    found = []
+    for part in range(parts):
+        data = [0] * (size // 64)
+        for _, word, value in words.where(F.col("part") == part).collect():  # at most MOST_BITS / 64 rows
+            data[word] = value
+        found.append(json.dumps(data))
+    return level, size, found
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[tuple[int, int, str]]:
+def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Filter]:
     """Filters that tell the listed keys from all others in ``universe`` (both: distinct ``key``)."""
     inside, outside = listed, universe.join(listed, "key", "left_anti")
     cascade = []
@@ -59,7 +74,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[tuple[int, int
     return cascade
 
 
-def is_listed(cascade: list[tuple[int, int, str]], key: Column) -> Column:
+def is_listed(cascade: list[Filter], key: Column) -> Column:
     answer = F.lit(len(cascade) % 2 == 1)
     for level in reversed(range(len(cascade))):
         answer = F.when(~_known(cascade[level], key), F.lit(level % 2 == 1)).otherwise(answer)
@@ -95,7 +110,7 @@ def judge_urls(
             (a, b) -> if(char_length(a) = char_length(b), if(a < b, -1, if(a > b, 1, 0)), char_length(b) - char_length(a)))""")
     rows = rows.withColumn("candidates", candidates)
     listed = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps([h + p for _, h, p in rules])), "array<string>")).alias("key"))
-    universe = rows.select(F.explode("candidates").alias("key")).distinct()
+    universe = write_table(rows.select(F.explode("candidates").alias("key")).distinct(), new_run_dir(spark, "url_keys"))
     cascade = build_cascade(listed.distinct(), universe)
     verdicts = F.from_json(F.lit(json.dumps({h + p: v for v, h, p in rules})), "map<string,string>")
     rule = F.get(F.filter("candidates", lambda k: is_listed(cascade, k)), F.lit(0))
