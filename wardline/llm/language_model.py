@@ -11,8 +11,10 @@ sums travel back to the texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -64,8 +66,8 @@ def unpack(packed: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def send(owner: np.ndarray, owned: dict[str, np.ndarray], **shared: np.ndarray) -> pa.RecordBatch:
-    """One row for each owner with its values of every column, and with ``shared`` ones in whole."""
+def send(owner: np.ndarray, owned: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each owner with its values of every column."""
     order = np.argsort(owner, kind="stable")
     cuts = np.flatnonzero(np.r_[True, np.diff(owner[order]) != 0, True]) if len(owner) else np.zeros(1, np.int64)
     columns = {"owner": pa.array(owner[order][cuts[:-1]].astype(np.int32))}
@@ -76,8 +78,6 @@ def send(owner: np.ndarray, owned: dict[str, np.ndarray], **shared: np.ndarray)
         else:
             parts = [values[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         columns[name] = pa.array([pack(p) for p in parts], pa.binary())
-    for name, values in shared.items():
-        columns[name] = pa.array([pack(values)] * (len(cuts) - 1), pa.binary())
     return pa.RecordBatch.from_pydict(columns)
 
 
@@ -300,47 +300,61 @@ def score(documents: DataFrame, model: Model, key: str = "doc_id", text: str = "
     Tokens are the text's words, A to Z lower-cased, and the end of the text. ``score`` is the log10
     probability of the text; ``base_score`` is the same for single words with 0.1 added to each
     count. Null texts are empty, rows with equal keys are scored one by one, other columns are left
-    out, and an empty table gives an empty result.
+    out, and an empty table gives an empty result. ``documents`` must keep their order when a lost
+    task reads them again, as a table does; otherwise the job fails.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("row", F.xxhash64("key", "text"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every text's pairs for the shards that know them; the first shard also gets what is known already."""
+        """Every text's pairs for the shards that know them. The first question of a slice of texts also
+        carries what is known already: the rows, their other figures and how many shards are asked."""
         for some in _slices(batches):
             pair, text, shard, times = model.pairs(some["text"])
             order = np.argsort(pair, kind="stable")
             base = np.log10((times + 0.1) / (model.n_tokens + 0.1 * (model.n_words + 1)))
             count = lambda weights=None: np.bincount(text, weights, len(some))
-            sums = np.stack([np.ones(len(some)), count(), count(times > 0), count(base)])
-            asked = send(shard[order], {"pairs": pair[order], "text": text[order].astype(np.uint16)}, rows=some["row"].to_numpy())
-            yield asked.append_column("sums", pa.array([pack(sums.ravel())] + [None] * (len(asked) - 1), pa.binary()))
+            known = np.stack([np.ones(len(some)), count(), count(times > 0), count(base)])
+            asked = send(shard[order], {"pairs": pair[order], "text": text[order].astype(np.uint16)})
+            n, ids = len(asked), some["row"].to_numpy()
+            slice_id = int.from_bytes(hashlib.blake2b(ids.tobytes(), digest_size=8).digest(), "little", signed=True)
+            once = {"asked": pa.array([n] + [None] * (n - 1), pa.int32()), "rows": pa.array([pack(ids)] + [None] * (n - 1), pa.binary())}
+            once["known"] = pa.array([pack(known.ravel())] + [None] * (n - 1), pa.binary())
+            columns = {"slice": pa.array([slice_id] * n), "size": pa.array([len(some)] * n, pa.int32()), **once}
+            yield pa.RecordBatch.from_pydict({name: asked[name] for name in asked.schema.names} | columns)
 
     def answer(asked: pa.Table) -> pa.Table:
         """What a shard adds to the texts of every slice that asked, for the task that gathers the slice."""
         shard, logs = asked["owner"][0].as_py(), []
-        ids = [unpack(x, np.int64) for x in asked["rows"].to_pylist()]
-        sizes = np.cumsum([int.from_bytes(x[:8], "little") // 8 for x in asked["pairs"].to_pylist()])
-        for group in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(sizes // BATCH)) + 1):
+        counts = np.cumsum([int.from_bytes(x[:8], "little") // 8 for x in asked["pairs"].to_pylist()])
+        for group in np.split(np.arange(len(counts)), np.flatnonzero(np.diff(counts // BATCH)) + 1):
             some = asked.take(pa.array(group))
-            first = np.cumsum([0, *(len(ids[k]) for k in group)])
+            first = np.cumsum([0, *some["size"].to_pylist()])
             text = np.concatenate([unpack(x, np.uint16) + start for x, start in zip(some["text"].to_pylist(), first[:-1], strict=True)])
             found = np.bincount(text, log_probabilities(model, shard, _pairs(some)), first[-1])
             logs += [pack(part) for part in np.split(found, first[1:-1])]
-        home = [int(mix(i.astype(np.uint64).sum(keepdims=True))[0] % np.uint64(model.shards)) for i in ids]
-        return pa.table({"owner": pa.array(home, pa.int32()), "rows": asked["rows"], "logs": logs, "sums": asked["sums"]})
+        home = pa.array(asked["slice"].to_numpy() % model.shards, pa.int32())
+        return pa.table({"owner": home, "slice": asked["slice"], "asked": asked["asked"], "rows": asked["rows"], "known": asked["known"], "logs": logs})
 
     def gather(answers: pa.Table) -> pa.Table:
-        ids, sums = [unpack(x, np.int64) for x in answers["rows"].to_pylist()], answers["sums"].to_pylist()
-        known = [np.zeros((4, len(i))) if x is None else unpack(x, np.float64).reshape(4, -1) for i, x in zip(ids, sums, strict=True)]
-        row, *totals = _sum_by(np.concatenate(ids), *np.concatenate(known, axis=1), _concat(answers, "logs", np.float64))
-        return pa.table([row, *totals], names=["row", *figures])
+        """All figures of the texts of some slices. Equal slices, of repeated rows, count together."""
+        slices = defaultdict(list)
+        for row in answers.to_pylist():
+            slices[row["slice"]].append(row)
+        found = []
+        for rows in slices.values():
+            heads = [r for r in rows if r["asked"]]
+            if sum(r["asked"] for r in heads) != len(rows):
+                raise ValueError("the documents changed their order while they were scored; write them to a table first")
+            known = sum(unpack(r["known"], np.float64) for r in heads).reshape(4, -1)
+            found.append([unpack(heads[0]["rows"], np.int64), *known, sum(unpack(r["logs"], np.float64) for r in rows)])
+        return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], names=["row", *figures])
 
     figures = ("copies", "n_tokens", "n_known", "base", "log")
     answers = (
         rows.select("row", "text")
-        .mapInArrow(ask, "owner int, pairs binary, text binary, rows binary, sums binary")
+        .mapInArrow(ask, "owner int, pairs binary, text binary, slice bigint, size int, asked int, rows binary, known binary")
         .groupBy("owner")
-        .applyInArrow(answer, "owner int, rows binary, logs binary, sums binary")
+        .applyInArrow(answer, "owner int, slice bigint, asked int, rows binary, known binary, logs binary")
         .groupBy("owner")
         .applyInArrow(gather, "row bigint, " + ", ".join(f"{c} double" for c in figures))
         .groupBy("row")  # equal rows may lie in different slices
