@@ -19,11 +19,12 @@ from wardline.operators.quality import validation_report as report_of
 from wardline.operators.sampling import inject_defects as corrupt
 from wardline.operators.sampling import stratified_split as split_rows
 from wardline.operators.scoring import alert_priority, risk_tier
-from wardline.plans.common import SCORE_COLUMNS, clean_current_rows, publish_alerts
+from wardline.plans.common import SCORE_COLUMNS, clean_current_rows, latest_current_rows, publish_alerts
 from wardline.plans.quality_jobs import audit_summary
+from wardline.plans.score_jobs import usable_score
 from wardline.presets import DISCHARGE_RULES, GBT_SETTINGS, MODEL_CATEGORY_FEATURES, MODEL_NUMERIC_FEATURES
-from wardline.sources.storage import new_run_dir, write_table
-from wardline.sources.tables import read_discharges
+from wardline.sources.storage import new_run_dir, published_place, read_published, write_table
+from wardline.sources.tables import RISK_SCORE_SCHEMA, read_discharges, read_risk_scores
 
 MODEL_COLUMNS = (*MODEL_NUMERIC_FEATURES, *MODEL_CATEGORY_FEATURES)
 
@@ -166,6 +167,50 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_alerts(alerts, data_dir, "end_to_end_run", output_dir)
 
 
+def backlog_of(current: DataFrame, scores: DataFrame) -> DataFrame:
+    """Current rows without a usable score made since they were received, and the ``reason``.
+
+    A record is ``unscored``, has only ``unusable`` scores, or was ``corrected`` after its last usable one.
+    """
+    known = scores.groupBy("record_id").agg(F.max(F.when(usable_score(), F.col("scored_at"))).alias("_usable_at"), F.lit(True).alias("_scored"))
+    reason = F.when(F.col("_scored").isNull(), "unscored").when(F.col("_usable_at").isNull(), "unusable").otherwise("corrected")
+    missing = F.col("_usable_at").isNull() | (F.col("_usable_at") < F.col("received_at"))
+    return current.join(known, "record_id", "left").where(missing).withColumn("reason", reason).drop("_usable_at", "_scored")
+
+
+def score_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every current record that has no up-to-date score, and add the scores to the score table.
+
+    The score table takes over the stored scores of ``data_dir`` and only ever grows: a run appends
+    what the table lacks, so one that broke off is completed by the next, and a run with nothing left to
+    score returns no rows. New scores count as made when the newest record was received; their model version names that day.
+    """
+    place = published_place(spark, data_dir, "scores", output_dir)
+    keys = ["record_id", "model_version", "scored_at"]
+    given, table = read_risk_scores(spark, data_dir).dropDuplicates(keys), read_published(spark, place, RISK_SCORE_SCHEMA)
+    fresh = given if table is None else given.join(table.select(*keys), keys, "left_anti")
+    current = latest_current_rows(spark, data_dir, *MODEL_COLUMNS)
+    run = new_run_dir(spark, "score_backlog", output_dir)
+    waiting = write_table(backlog_of(current, fresh if table is None else table.unionByName(fresh)), f"{run}/waiting")
+    scored = write_table(
+        positive_probability(fitted_model(spark, data_dir), waiting)
+        .withColumn("readmission_probability", round_half_even("probability_raw", 4))
+        .withColumn("risk_tier", risk_tier(F.col("readmission_probability")))
+        .withColumn("alert_priority", alert_priority(F.col("risk_tier")))
+        .select("record_id", "reason", "readmission_probability", "risk_tier", "alert_priority"),
+        f"{run}/scored",
+    )
+    newest = read_discharges(spark, data_dir).agg(F.max("received_at").alias("scored_at"))
+    added = scored.crossJoin(F.broadcast(newest)).select(
+        "record_id",
+        F.concat(F.lit("gbt-"), F.date_format("scored_at", "yyyy-MM-dd")).alias("model_version"),
+        F.col("readmission_probability").alias("probability"),
+        "scored_at",
+    )
+    fresh.select(*added.columns).unionByName(added).write.mode("append").parquet(place)
+    return scored
+
+
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records with seeded, disjoint defects planted at fixed rates, for gate tests."""
     corrupted = corrupt(clean_current_rows(spark, data_dir, "patient_id"), "record_id", seed=42)

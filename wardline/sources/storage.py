@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_DIR_CONF = "spark.wardline.outputDir"
 
@@ -100,11 +101,13 @@ def publish_table(df: DataFrame, place: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(place)
 
 
-def read_published(spark: SparkSession, place: str) -> DataFrame | None:
+def read_published(spark: SparkSession, place: str, schema: StructType | None = None) -> DataFrame | None:
     """The published table, or nothing if there is none yet."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place)
     exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-    return spark.read.parquet(place) if exists else None
+    if not exists:
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(place)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
