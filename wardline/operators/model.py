@@ -1,9 +1,8 @@
-"""The readmission classifier: one-hot features and boosted trees on MLlib.
+"""The readmission classifier: boosted trees on numbers and 0/1 indicators of categories.
 
-Features are the numeric inputs (missing values imputed with the training median) plus
-one indicator per observed value of each category, alphabetical, none dropped; a value
-not seen in training (or a missing one) falls into one extra slot. The classifier is a
-binary gradient-boosted tree ensemble with log loss and no subsampling.
+Features are the numeric inputs (missing values filled with the training median) plus one
+indicator per observed value of each category; a value not seen in training (or a missing one)
+falls into one extra slot. The trees are grown by ``wardline.operators.boosting``.
 
 A fitted model is kept per session and input, so several jobs of one run train once.
 """
@@ -13,91 +12,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.boosting import BoostedTrees, fit_boosted_trees
 from wardline.presets import GBT_SETTINGS, MODEL_CATEGORY_FEATURES, MODEL_NUMERIC_FEATURES, GbtSettings
-from wardline.sources.storage import ensure_checkpoint_dir
 
-_FITTED: dict[tuple, PipelineModel] = {}
+_FITTED: dict[tuple, BoostedTrees] = {}
 
 
-def model_pipeline(
-    settings: GbtSettings = GBT_SETTINGS,
-    numeric: Sequence[str] = MODEL_NUMERIC_FEATURES,
-    categories: Sequence[str] = MODEL_CATEGORY_FEATURES,
-    label_col: str = "label",
-) -> Pipeline:
-    num_in = [f"_num_{c}" for c in numeric]
-    num_out = [f"_imp_{c}" for c in numeric]
-    idx = [f"_idx_{c}" for c in categories]
-    vec = [f"_vec_{c}" for c in categories]
-    return Pipeline(
-        stages=[
-            Imputer(inputCols=num_in, outputCols=num_out, strategy="median"),
-            StringIndexer(
-                inputCols=[f"_cat_{c}" for c in categories],
-                outputCols=idx,
-                stringOrderType="alphabetAsc",
-                handleInvalid="keep",
-            ),
-            OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=False, handleInvalid="keep"),
-            VectorAssembler(inputCols=num_out + vec, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(
-                labelCol=label_col,
-                featuresCol="features",
-                maxIter=settings.trees,
-                maxDepth=settings.depth,
-                stepSize=settings.learning_rate,
-                seed=settings.seed,
-                subsamplingRate=1.0,
-                featureSubsetStrategy="all",
-                lossType="logistic",
-                maxBins=settings.max_bins,
-                checkpointInterval=10,
-                cacheNodeIds=True,
-            ),
-        ]
-    )
-
-
-def with_numeric_inputs(
-    df: DataFrame,
-    numeric: Sequence[str] = MODEL_NUMERIC_FEATURES,
-    categories: Sequence[str] = MODEL_CATEGORY_FEATURES,
-) -> DataFrame:
-    """Model inputs: numbers as doubles, and categories with empty text read as missing
-    (an indicator needs a non-empty name; missing values share the extra slot)."""
-    inputs = {f"_num_{c}": F.col(c).cast("double") for c in numeric}
-    inputs.update({f"_cat_{c}": F.nullif(F.col(c), F.lit("")) for c in categories})
-    return df.withColumns(inputs)
-
-
-def fit_model(train: DataFrame, cache_key: tuple | None = None, settings: GbtSettings = GBT_SETTINGS) -> PipelineModel:
-    """Fit the pipeline on labelled rows (column ``label``), once per cache key."""
+def fit_model(train: DataFrame, cache_key: tuple | None = None, settings: GbtSettings = GBT_SETTINGS) -> BoostedTrees:
+    """Fit the classifier on labelled rows (column ``label``), once per cache key."""
     if cache_key is not None and cache_key in _FITTED:
         return _FITTED[cache_key]
-    ensure_checkpoint_dir(train.sparkSession)
-    prepared = with_numeric_inputs(train).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.select("label", *MODEL_NUMERIC_FEATURES, *MODEL_CATEGORY_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = model_pipeline(settings).fit(prepared)
+        model = fit_boosted_trees(rows, MODEL_NUMERIC_FEATURES, MODEL_CATEGORY_FEATURES, settings)
     finally:
-        prepared.unpersist()
+        rows.unpersist()
     if cache_key is not None:
         _FITTED[cache_key] = model
     return model
 
 
-def positive_probability(model: PipelineModel, df: DataFrame, name: str = "probability_raw") -> DataFrame:
+def positive_probability(model: BoostedTrees, df: DataFrame, name: str = "probability_raw") -> DataFrame:
     """Add the model's unrounded positive-class probability."""
-    scored = model.transform(with_numeric_inputs(df))
-    out = scored.withColumn(name, vector_to_array(F.col("probability")).getItem(1))
-    drop = [c for c in out.columns if c.startswith(("_num_", "_cat_", "_imp_", "_idx_", "_vec_"))]
-    return out.drop(*drop, "features", "rawPrediction", "probability", "prediction")
+    return df.withColumn(name, model.probability())
 
 
 def one_hot_long(

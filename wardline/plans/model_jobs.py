@@ -80,11 +80,10 @@ def gbt_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     model = fitted_model(spark, data_dir)
     run = new_run_dir(spark, "gbt_model_fit", output_dir)
     path = f"{run}/model"
-    model.write().overwrite().save(path)
-    gbt = model.stages[-1]
+    model.save(spark, path)
     train_rows = split_of(spark, data_dir).filter(F.col("split") == "train").count()
     return spark.createDataFrame(
-        [(path, len(gbt.trees), GBT_SETTINGS.depth, GBT_SETTINGS.learning_rate, int(gbt.numFeatures), train_rows)],
+        [(path, len(model.trees), GBT_SETTINGS.depth, GBT_SETTINGS.learning_rate, model.n_features, train_rows)],
         "model_path string, trees int, max_depth int, learning_rate double, features int, train_rows bigint",
     )
 
