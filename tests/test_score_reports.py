@@ -58,6 +58,11 @@ def test_calibrated_scores(spark, tmp_path):
     assert (got[3].risk_tier, got[3].calibrated_tier, got[8].calibrated_tier) == ("High", "Medium", "Medium")
 
 
+def test_calibration_merges_stored_scores_once(spark, tmp_path):
+    got = score_jobs.calibrated_scores(spark, save_scores(spark, tmp_path, [(1, {"a": 0.2, "b": 0.4}), (0, {"a": 0.3})]))
+    assert got.inputFiles() and not any(str(tmp_path) in f for f in got.inputFiles())
+
+
 def test_recall_blind_spots(spark, tmp_path):
     pick = np.random.default_rng(6)
     n = 60

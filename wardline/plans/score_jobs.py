@@ -17,6 +17,7 @@ from wardline.operators.scoring import alert_priority, flag_fires, risk_tier, ri
 from wardline.operators.versions import latest_rows
 from wardline.plans.common import SCORE_COLUMNS, clean_current_rows, default_scored, latest_current_rows
 from wardline.presets import DEFAULT_SCORECARD, TIER_CUTS
+from wardline.sources.storage import new_run_dir, write_table
 from wardline.sources.tables import read_risk_scores
 
 
@@ -178,16 +179,20 @@ def refit_scorecard(spark: SparkSession, data_dir: str, penalty: float = 0.005)
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores corrected to the readmission rates observed at each score, and the tiers of both.
 
-    Each model version has one curve that never falls, fitted to all its labelled scores.
+    Each model version has one curve that never falls, fitted to all its labelled scores. Scores are
+    merged and written once, so that the versions' parts of the result only read them.
     """
+    run = new_run_dir(spark, "calibrated_scores")
     current = latest_current_rows(spark, data_dir, "record_id").select("record_id")
-    scores = latest_score(spark, data_dir, usable_only=True).join(current, "record_id").select("record_id", "model_version", "probability")
+    latest = latest_score(spark, data_dir, usable_only=True).join(current, "record_id")
+    scores = write_table(latest.select("record_id", "model_version", "probability"), f"{run}/scores")
     labels = latest_current_rows(spark, data_dir, "readmission_30d").select("record_id", F.col("readmission_30d").cast("double").alias("label"))
     usable = latest_rows(read_risk_scores(spark, data_dir).where(usable_score()), ["record_id", "model_version"], "scored_at")
-    pairs = (
+    pairs = write_table(
         usable.join(labels.where(F.col("label").isin(0, 1)), "record_id")
         .groupBy("model_version", "probability")
-        .agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+        .agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")),
+        f"{run}/pairs",
     )
     versions = [r[0] for r in pairs.select("model_version").distinct().collect()]  # as many as there were models
     fit = IsotonicRegression(featuresCol="probability", labelCol="label", weightCol="weight", predictionCol="calibrated").fit
