@@ -35,6 +35,14 @@ def _only(named: DataFrame, chosen: DataFrame) -> DataFrame:
     return named.join(chosen.select("_name"), "_name", "left_semi")
 
 
+def _one_of_each(named: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The same, but of rows with one name only one.
+
+    They are merged before the join: both then work on one shuffle of the texts, also where the join parts large groups.
+    """
+    return _only(named.dropDuplicates(["_name"]), chosen).drop("_name")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep; null and empty texts go."""
     named = _named(docs)
@@ -45,14 +53,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Of equal texts, the document with the largest id."""
     named = _named(docs, null_ids=-1)
     copies = exact_copies.exact_copies(named, "_name")
-    return _only(named, copies.where("_name = high")).dropDuplicates(["_name"]).drop("_name")
+    return _one_of_each(named, copies.where("_name = high"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts linked by near-copies, the document with the smallest id."""
     named = _named(docs)
     groups = near_copies.near_copies(named, key="_name")
-    return _only(named, groups.where("_name = component_id")).dropDuplicates(["_name"]).drop("_name")
+    return _one_of_each(named, groups.where("_name = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -47,3 +47,10 @@ def test_the_mix_takes_as_many_words_with_shared_ids(spark):
     alone = left(spark, corpus_pipeline.mix_sources, list(enumerate(texts)))
     together = left(spark, corpus_pipeline.mix_sources, [((None, 5)[k % 2], t) for k, t in enumerate(texts)])
     assert words(together) == words(alone) > words(enumerate(texts))
+
+
+def test_rows_with_one_name_are_merged_before_the_join(spark):
+    docs = spark.createDataFrame([(1, "a b c", "en", "s", 5)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        plan = stage(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join LeftSemi") < plan.index("Aggregate")
