@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +21,13 @@ _FITTED: dict[tuple, BoostedTrees] = {}
 
 
 def fit_model(train: DataFrame, cache_key: tuple | None = None, settings: GbtSettings = GBT_SETTINGS) -> BoostedTrees:
-    """Fit the classifier on labelled rows (column ``label``), once per cache key."""
+    """Fit the classifier on labelled rows (column ``label``), once per cache key.
+
+    ``train`` is read twice, so it should be a stored table or a selection from one.
+    """
     if cache_key is not None and cache_key in _FITTED:
         return _FITTED[cache_key]
-    rows = train.select("label", *MODEL_NUMERIC_FEATURES, *MODEL_CATEGORY_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit_boosted_trees(rows, MODEL_NUMERIC_FEATURES, MODEL_CATEGORY_FEATURES, settings)
-    finally:
-        rows.unpersist()
+    model = fit_boosted_trees(train, MODEL_NUMERIC_FEATURES, MODEL_CATEGORY_FEATURES, settings)
     if cache_key is not None:
         _FITTED[cache_key] = model
     return model

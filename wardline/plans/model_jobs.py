@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import round_half_even
 from wardline.operators.alerts import add_notes
+from wardline.operators.boosting import BoostedTrees
 from wardline.operators.metrics import classifier_report
 from wardline.operators.model import fit_model, one_hot_long, positive_probability
 from wardline.operators.quality import validation_report as report_of
@@ -29,7 +30,7 @@ from wardline.sources.tables import RISK_SCORE_SCHEMA, read_discharges, read_ris
 MODEL_COLUMNS = (*MODEL_NUMERIC_FEATURES, *MODEL_CATEGORY_FEATURES)
 
 _LOG = logging.getLogger(__name__)
-_SPLITS: dict[tuple, DataFrame] = {}
+_CLEAN: dict[tuple, DataFrame] = {}
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
@@ -41,33 +42,38 @@ def _key(spark: SparkSession, data_dir: str) -> tuple:
     return (spark.sparkContext.applicationId, data_dir.rstrip("/"), state, GBT_SETTINGS.seed, GBT_SETTINGS.test_share)
 
 
-def split_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """record_id, label and split of the labelled clean rows (label 0 or 1), computed once."""
+def _clean_with_split(spark: SparkSession, data_dir: str) -> tuple[tuple, DataFrame]:
+    """The input's key, and its clean rows with ``label`` and ``split`` (null unless the label is 0 or 1).
+
+    Merging record versions is the dear part of every model job, so the merged rows are stored once
+    and the split, training and scoring all read them from there.
+    """
     key = _key(spark, data_dir)
-    if key not in _SPLITS:
-        labelled = (
-            clean_current_rows(spark, data_dir, "readmission_30d")
-            .filter(F.col("readmission_30d").isin(0, 1))
-            .select("record_id", F.col("readmission_30d").alias("label"))
+    if key not in _CLEAN:
+        merged = clean_current_rows(spark, data_dir, *SCORE_COLUMNS, *MODEL_COLUMNS)
+        wanted = dict.fromkeys(["record_id", *SCORE_COLUMNS, *MODEL_COLUMNS])
+        stored = write_table(
+            merged.select(*wanted, F.col("readmission_30d").alias("label")), f"{new_run_dir(spark, 'clean_with_split')}/clean"
         )
-        split = split_rows(labelled, "label", "record_id", GBT_SETTINGS.test_share, GBT_SETTINGS.seed)
-        run = new_run_dir(spark, "stratified_split")
-        _SPLITS[key] = write_table(split.select("record_id", "label", "split"), f"{run}/split")
-    return _SPLITS[key]
+        labelled = F.col("label").isin(0, 1)
+        split = split_rows(stored.filter(labelled), "label", "record_id", GBT_SETTINGS.test_share, GBT_SETTINGS.seed)
+        others = stored.filter(~labelled | F.col("label").isNull()).withColumn("split", F.lit(None).cast("string"))
+        _CLEAN[key] = split.unionByName(others)
+    return key, _CLEAN[key]
 
 
-def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = split_of(spark, data_dir).filter(F.col("split") == "train").select("record_id", "label")
-    return clean_current_rows(spark, data_dir, *MODEL_COLUMNS).join(train, "record_id")
+def _fitted(key: tuple, clean: DataFrame) -> BoostedTrees:
+    return fit_model(clean.filter(F.col("split") == "train"), cache_key=key)
 
 
-def fitted_model(spark: SparkSession, data_dir: str):
-    return fit_model(_train_rows(spark, data_dir), cache_key=_key(spark, data_dir))
+def fitted_model(spark: SparkSession, data_dir: str) -> BoostedTrees:
+    return _fitted(*_clean_with_split(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of labelled clean records with exact class quotas."""
-    return split_of(spark, data_dir)
+    _, clean = _clean_with_split(spark, data_dir)
+    return clean.filter(F.col("split").isNotNull()).select("record_id", "label", "split")
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +83,12 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the boosted trees on the training split, save the model, and describe the fit."""
-    model = fitted_model(spark, data_dir)
+    key, clean = _clean_with_split(spark, data_dir)
+    model = _fitted(key, clean)
     run = new_run_dir(spark, "gbt_model_fit", output_dir)
     path = f"{run}/model"
     model.save(spark, path)
-    train_rows = split_of(spark, data_dir).filter(F.col("split") == "train").count()
+    train_rows = clean.filter(F.col("split") == "train").count()
     return spark.createDataFrame(
         [(path, len(model.trees), GBT_SETTINGS.depth, GBT_SETTINGS.learning_rate, model.n_features, train_rows)],
         "model_path string, trees int, max_depth int, learning_rate double, features int, train_rows bigint",
@@ -89,29 +96,24 @@ def gbt_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def _scored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fitted_model(spark, data_dir)
-    return positive_probability(model, clean_current_rows(spark, data_dir, *SCORE_COLUMNS, *MODEL_COLUMNS))
+    key, clean = _clean_with_split(spark, data_dir)
+    return positive_probability(_fitted(key, clean), clean)
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model probability (4 places) for every clean record, with the record's split."""
-    scored = _scored_clean(spark, data_dir).select(
-        "record_id", round_half_even("probability_raw", 4).alias("probability")
+    return _scored_clean(spark, data_dir).select(
+        "record_id", round_half_even("probability_raw", 4).alias("probability"), "split"
     )
-    split = split_of(spark, data_dir).select("record_id", "split")
-    return scored.join(split, "record_id", "left").select("record_id", "probability", "split")
 
 
-def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    test = split_of(spark, data_dir).filter(F.col("split") == "test").select("record_id", "label")
-    model = fitted_model(spark, data_dir)
-    rows = clean_current_rows(spark, data_dir, *MODEL_COLUMNS).join(test, "record_id")
-    return positive_probability(model, rows)
+def _test_scores(key: tuple, clean: DataFrame) -> DataFrame:
+    return positive_probability(_fitted(key, clean), clean.filter(F.col("split") == "test"))
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out 0/1 predictions: 1 when the unrounded probability exceeds 0.5."""
-    scored = _test_scores(spark, data_dir)
+    scored = _test_scores(*_clean_with_split(spark, data_dir))
     return scored.select("record_id", "label", (F.col("probability_raw") > 0.5).cast("int").alias("prediction"))
 
 
@@ -120,13 +122,12 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If training itself fails the scorer is reported as the scorecard with null metrics.
     """
-    split = split_of(spark, data_dir)
-    counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Merged and stored first, so that an input that can't be read fails the job instead of passing for failed training.
+    key, clean = _clean_with_split(spark, data_dir)
+    counts = {r["split"]: r["n"] for r in clean.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     train_rows, test_rows = counts.get("train", 0), counts.get("test", 0)
-    # Written first, so that an input that can't be read fails the job instead of passing for failed training.
-    rows = write_table(_train_rows(spark, data_dir), f"{new_run_dir(spark, 'train_and_evaluate')}/train")
     try:
-        fit_model(rows, cache_key=_key(spark, data_dir))
+        _fitted(key, clean)
     except Exception:
         _LOG.exception("training failed; the scorecard takes over")
         return spark.createDataFrame(
@@ -134,7 +135,11 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
             "scorer string, train_rows bigint, test_rows bigint, accuracy double, precision double, "
             "recall double, f1 double, roc_auc double",
         )
-    report = classifier_report(_test_scores(spark, data_dir), "label", "probability_raw")
+    # The report goes over the scores several times.
+    scores = write_table(
+        _test_scores(key, clean).select("label", "probability_raw"), f"{new_run_dir(spark, 'train_and_evaluate')}/test_scores"
+    )
+    report = classifier_report(scores, "label", "probability_raw")
     return report.select(
         F.lit("gbt").alias("scorer"),
         F.lit(train_rows).cast("bigint").alias("train_rows"),
