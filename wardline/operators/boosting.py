@@ -13,6 +13,7 @@ not depend on the order of rows or their partitions.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -27,6 +28,8 @@ from wardline.presets import GbtSettings
 
 UNIT = 1 << 24
 BLOCK_ROWS = 1 << 15
+MAX_COMBINED = 1 << 12  # combinations of bins whose sums fit a core's cache
+KEEP = 4  # trees after which scores are stored; storing them takes longer than adding a few trees to them again
 RESTART = 20  # trees after which scores are made anew from the records, so that a lost one needs few steps
 
 
@@ -92,7 +95,7 @@ class BoostedTrees:
     def added(self, trees: list[Tree], cells: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """``scores`` with what ``trees`` add to them."""
         for tree in trees:
-            scores = scores + np.array(tree.values)[self.nodes(tree, cells, len(tree.values).bit_length() - 1)]
+            scores = scores + np.take(tree.values, self.nodes(tree, cells, len(tree.values).bit_length() - 1))
         return scores
 
     def probability(self) -> Column:
@@ -167,18 +170,41 @@ def _blocks(rows: DataFrame, n_rows: int, model: BoostedTrees) -> RDD:
     return packed.repartition(min(cores, -(-n_rows // BLOCK_ROWS))).rdd.map(unpack)
 
 
-def _sums(model: BoostedTrees, tree: Tree, level: int):
-    """For a block: slopes and curvatures by node of ``level`` and bin, all columns' bins in a row."""
+def _together(widths: Sequence[int]) -> list[range]:
+    """Neighbouring columns that are counted together, as their bins have few combinations."""
+    groups, first = [], 0
+    for k in range(1, len(widths) + 1):
+        if k == len(widths) or math.prod(widths[first : k + 1]) > MAX_COMBINED:
+            groups.append(range(first, k))
+            first = k
+    return groups
+
+
+def _sums(model: BoostedTrees, newest: list[Tree], tree: Tree, level: int):
+    """For a block: slopes and curvatures by node of ``level`` and bin, all columns' bins in a row.
+
+    ``newest`` are the finished trees that the block's scores lack. Going over the records is the dear part, so
+    they are summed by the combined bins of a few columns at once, and each column's sums are made from those.
+    """
+    widths = model.widths
+    groups = _together(widths)
 
     def add_up(block: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
         cells, labels, scores = block
-        chance = _chance(scores)
+        chance = _chance(model.added(newest, cells, scores))
         weights = np.rint((labels - chance) * UNIT), np.rint(chance * (1 - chance) * UNIT)
-        node = model.nodes(tree, cells, level).astype(np.int64)
+        node = model.nodes(tree, cells, level)
         sums = []
-        for column, width in zip(cells, model.widths, strict=True):
-            at = node * width + column
-            sums.append([np.bincount(at, w, width << level).reshape(-1, width) for w in weights])
+        for group in groups:
+            shape = (1 << level, *(widths[k] for k in group))
+            at = node.astype(np.min_scalar_type(math.prod(shape)))
+            for k in group:
+                at *= widths[k]
+                at += cells[k]
+            combined = [np.bincount(at, w, math.prod(shape)).reshape(shape) for w in weights]
+            for axis in range(1, len(shape)):
+                others = tuple(x for x in range(1, len(shape)) if x != axis)
+                sums.append([x.sum(axis=others) for x in combined])
         return np.concatenate(sums, axis=2)
 
     return add_up
@@ -216,21 +242,22 @@ def fit_boosted_trees(rows: DataFrame, numeric: Sequence[str], categories: Seque
     def rescored(trees: list[Tree]) -> RDD:
         return records.map(lambda b: (*b, model.added(trees, b[0], np.full(len(b[1]), model.base))))
 
-    scored, before = rescored([]).persist(StorageLevel.MEMORY_AND_DISK), None
+    scored, before, newest = rescored([]).persist(StorageLevel.MEMORY_AND_DISK), None, []
     try:
         for n in range(1, settings.trees + 1):
             tree = Tree([], [], [])
             for level in range(settings.depth):
-                _grow(model, tree, scored.map(_sums(model, tree, level)).reduce(np.add), settings)
+                _grow(model, tree, scored.map(_sums(model, newest, tree, level)).reduce(np.add), settings)
                 if before is not None:
                     before.unpersist()
                     before = None
             model.trees.append(tree)
-            if n < settings.trees:
+            newest = [*newest, tree]
+            if n % KEEP == 0 and n < settings.trees:
                 before = scored
-                last = [tree]
-                scored = rescored(list(model.trees)) if n % RESTART == 0 else before.map(lambda b, last=last: (*b[:2], model.added(last, b[0], b[2])))
+                scored = rescored(list(model.trees)) if n % RESTART == 0 else before.map(lambda b, newest=newest: (*b[:2], model.added(newest, b[0], b[2])))
                 scored.persist(StorageLevel.MEMORY_AND_DISK)
+                newest = []
     finally:
         scored.unpersist()
         records.unpersist()
